@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators import indicators, market
+from quotewise.operators import alerts, history, indicators, market, portfolio, topic, vendor
 from quotewise.session import use_utc
 from quotewise.sources.tables import read_table, read_ticks
 
@@ -149,3 +149,122 @@ def market_cap_change(spark: SparkSession, folder: str, as_of=None, ttl: int = S
     as_of = _as_of(spark, folder, as_of)
     snapshot = market.fresh_quotes(read_ticks(spark, folder), as_of, ttl)
     return market.market_cap_change(snapshot, read_table(spark, folder, "listings"))
+
+
+# --- topic records --------------------------------------------------------
+
+def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live-topic record decoded into typed tick columns."""
+    configure(spark)
+    return topic.decode_ticks(read_table(spark, folder, "quote_envelopes")).select(*topic.DECODED_COLUMNS)
+
+
+def conform_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded record with its reject reason or stored decimal values."""
+    configure(spark)
+    return topic.conform_history(topic.decode_ticks(read_table(spark, folder, "quote_envelopes")))
+
+
+def encode_ticks(spark: SparkSession, folder: str, topic_name: str = topic.LIVE_TOPIC) -> DataFrame:
+    """Stored ticks as keyed JSON messages for replay through the live path."""
+    configure(spark)
+    history = read_table(spark, folder, "tick_history").withColumnRenamed("timestamp", "ts")
+    return topic.encode_ticks(history, topic_name)
+
+
+def quote_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key and broker day: repeated, undecodable, rejected and late records."""
+    configure(spark)
+    return topic.quote_quality_report(read_table(spark, folder, "quote_envelopes"))
+
+
+# --- vendor responses -----------------------------------------------------
+
+def vendor_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified quote responses, with ticks parsed from the accepted ones."""
+    configure(spark)
+    return vendor.parse_quotes(read_table(spark, folder, "vendor_responses"))
+
+
+def daily_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars of each daily-series response's newest 30 dates, bad bars marked."""
+    configure(spark)
+    return vendor.parse_daily_bars(read_table(spark, folder, "vendor_responses"))
+
+
+# --- history --------------------------------------------------------------
+
+def price_history(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL, as_of=None,
+                  days: int = history.HISTORY_DAYS, limit: int = history.HISTORY_LIMIT) -> DataFrame:
+    """A symbol's recent ticks, newest first, capped, with the count returned."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    return history.price_history(read_ticks(spark, folder), symbol, as_of, days, limit)
+
+
+def chart_series(spark: SparkSession, folder: str, as_of=None, days: int = history.HISTORY_DAYS,
+                 points: int = history.CHART_POINTS) -> DataFrame:
+    """Per symbol, the newest chart points of the last week, oldest first."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    return history.chart_series(read_ticks(spark, folder), as_of, days, points)
+
+
+# --- portfolios -----------------------------------------------------------
+
+def portfolio_valuation(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Each user's portfolio valued at the latest quotes, without expiry."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    quotes = market.latest_quotes(read_ticks(spark, folder), as_of)
+    return portfolio.portfolio_valuation(read_table(spark, folder, "portfolios"), quotes)
+
+
+# --- alerts ---------------------------------------------------------------
+
+def _rules(spark, folder):
+    return alerts.register_alerts(read_table(spark, folder, "alert_requests"))
+
+
+def _triggers(spark, folder, rules, until=None):
+    fired = alerts.first_triggers(rules, read_ticks(spark, folder), until=until)
+    return fired.withColumnRenamed("id", "quote_id")
+
+
+def register_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert-rule table with keys and validity intervals."""
+    configure(spark)
+    return _rules(spark, folder)
+
+
+def first_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule's first firing when replayed over the stored ticks."""
+    configure(spark)
+    return _triggers(spark, folder, _rules(spark, folder))
+
+
+def pending_alerts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Rules still waiting at ``as_of``."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    rules = _rules(spark, folder)
+    return alerts.pending_alerts(rules, _triggers(spark, folder, rules, until=as_of), as_of)
+
+
+def alert_check(spark: SparkSession, folder: str, as_of=None, ttl: int = SNAPSHOT_TTL_SECONDS) -> DataFrame:
+    """Alert messages of one monitor cycle at ``as_of``."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    rules = _rules(spark, folder)
+    triggers = _triggers(spark, folder, rules, until=as_of)
+    snapshot = market.fresh_quotes(read_ticks(spark, folder), as_of, ttl)
+    messages, _ = alerts.alert_check(rules, triggers, snapshot, as_of)
+    return messages
+
+
+def alert_outcomes(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Every rule created by ``as_of`` as fired, replaced, expired or pending."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    rules = _rules(spark, folder)
+    return alerts.alert_outcomes(rules, _triggers(spark, folder, rules, until=as_of), as_of)

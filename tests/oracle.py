@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -20,8 +21,10 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, pd.Timestamp):
@@ -36,8 +39,7 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
         return _norm(value.asDict())
-    if hasattr(value, "isoformat") and getattr(value, "tzinfo", None) is not None:
-        import datetime as dt
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, bytes):
         return value
