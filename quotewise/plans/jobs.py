@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators import alerts, history, indicators, market, portfolio, topic, vendor
+from quotewise.operators import alerts, history, indicators, market, portfolio, recursive, topic, vendor
 from quotewise.session import use_utc
 from quotewise.sources.tables import read_table, read_ticks
 
@@ -84,6 +84,21 @@ def derive_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Wilder's 14-tick RSI for every stored tick."""
+    configure(spark)
+    ticks = read_ticks(spark, folder).select("id", "symbol", "ts", "price")
+    return rounded(recursive.rsi(ticks), ["rsi"]).select("id", "symbol", "ts", "price", "rsi")
+
+
+def macd(spark: SparkSession, folder: str) -> DataFrame:
+    """MACD (12, 26, 9) for every stored tick."""
+    configure(spark)
+    ticks = read_ticks(spark, folder).select("id", "symbol", "ts", "price")
+    out = rounded(recursive.macd(ticks), ["macd_line", "macd_signal", "macd_hist"])
+    return out.select("id", "symbol", "ts", "macd_line", "macd_signal", "macd_hist")
+
+
 # --- market views ---------------------------------------------------------
 
 def market_bars(spark: SparkSession, folder: str) -> DataFrame:
