@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.operators import alerts, history, indicators, market, portfolio, recursive, topic, vendor
-from quotewise.session import use_utc
+from quotewise.session import run_folder, use_utc
+from quotewise.sources import sinks
 from quotewise.sources.tables import read_table, read_ticks
 
 # Expiry used by the snapshot jobs when none is given. A replayed history is
@@ -283,3 +284,63 @@ def alert_outcomes(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = _as_of(spark, folder, as_of)
     rules = _rules(spark, folder)
     return alerts.alert_outcomes(rules, _triggers(spark, folder, rules, until=as_of), as_of)
+
+
+# --- maintenance ----------------------------------------------------------
+
+def _count_row(after: DataFrame, name: str, before: DataFrame) -> DataFrame:
+    """One row of retention counts from the table before and the version written."""
+    tagged = before.select(F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    counts = tagged.agg(
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("rows_before"),
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("rows_after"),
+    )
+    return counts.select(
+        F.lit(name).alias("table_name"),
+        "rows_before",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+        "rows_after",
+    )
+
+
+def history_retention_cleanup(spark: SparkSession, folder: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Retention: drop ticks over 30 days old, bars over 7 days, alerts fired over a day ago.
+
+    Each table is rewritten without its deleted rows as a new version folder
+    under ``target`` (by default a fresh folder below the checkpoint root),
+    so no table is overwritten while it is read. The result counts rows
+    before, deleted and after, with "after" read back from what was written.
+    """
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    root = target or run_folder(spark, "retention")
+    version = as_of.strftime("%Y%m%dT%H%M%S") if hasattr(as_of, "strftime") else str(as_of)
+
+    stored = read_table(spark, folder, "tick_history")
+    kept_ticks = history.retain_ticks(stored, as_of, history.TICK_RETENTION_DAYS, ts_col="timestamp")
+    ticks_path = sinks.write_version(sinks.with_event_date(kept_ticks, "timestamp"), f"{root}/tick_history",
+                                     version, partition_by=["event_date"])
+
+    bars = market.market_bars(read_ticks(spark, folder))
+    bars_path = sinks.write_version(history.retain_bars(bars, as_of), f"{root}/market_bars", version)
+
+    rules = _rules(spark, folder)
+    triggers = _triggers(spark, folder, rules, until=as_of)
+    current = rules.filter(F.col("created_at") <= market.ts_literal(as_of))
+    kept_alerts = alerts.retained_alerts(rules, triggers, as_of, history.ALERT_RETENTION_DAYS)
+    alerts_path = sinks.write_version(kept_alerts, f"{root}/price_alerts", version)
+
+    return (
+        _count_row(spark.read.parquet(ticks_path), "tick_history", stored)
+        .unionByName(_count_row(spark.read.parquet(bars_path), "market_bars", bars))
+        .unionByName(_count_row(spark.read.parquet(alerts_path), "price_alerts", current))
+    )
+
+
+def refresh_market_stats(spark: SparkSession, folder: str, target: str, as_of=None) -> str:
+    """Recompute the latest-market statistics and store them as a new version."""
+    stats = market_stats_refresh(spark, folder, as_of)
+    version = stats.select(F.date_format("calculated_at", "yyyyMMdd'T'HHmmss")).first()[0]
+    return sinks.write_version(stats.coalesce(1), target, version)
