@@ -2,10 +2,12 @@
 
 from quotewise.functions.columns import (
     event_time,
+    exact_mean,
     half_away,
     json_decimal,
     json_integer,
+    units,
     utf8,
 )
 
-__all__ = ["event_time", "half_away", "json_decimal", "json_integer", "utf8"]
+__all__ = ["event_time", "exact_mean", "half_away", "json_decimal", "json_integer", "units", "utf8"]

@@ -50,3 +50,27 @@ def half_away(value: Column, places: int) -> Column:
     half away from zero for both signs.
     """
     return F.round(value, places)
+
+
+def units(value: Column, scale: int = 4) -> Column:
+    """A price as a whole number of ``10 ** -scale`` units (rounded half away from zero)."""
+    return F.round(value * F.lit(10**scale), 0).cast("long")
+
+
+def exact_mean(total_units: str, count: str, scale: int = 4, places: int = 6) -> Column:
+    """Mean of values summed as ``10 ** -scale`` units, rounded half away from zero.
+
+    ``total_units`` and ``count`` name columns (for example the outputs of
+    ``sum(units(price))`` and ``count(price)``). Integer division on
+    DECIMAL(38,0) keeps the rounding exact, so a mean whose decimal expansion
+    ends in a 5 rounds the same way in every engine. Null when the count is 0.
+    """
+    total = f"CAST({total_units} AS DECIMAL(38,0))"
+    if places >= scale:
+        num, den = f"({total} * {10 ** (places - scale)})", f"CAST({count} AS DECIMAL(38,0))"
+    else:
+        num, den = total, f"(CAST({count} AS DECIMAL(38,0)) * {10 ** (scale - places)})"
+    return F.expr(
+        f"CASE WHEN {count} > 0 THEN "
+        f"CAST(sign({num}) * ((2 * abs({num}) + {den}) div (2 * {den})) AS DOUBLE) / {10 ** places}D END"
+    )

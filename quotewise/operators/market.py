@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewise.functions import exact_mean, units
 from quotewise.operators.ranking import top_k, with_position
 
 # A snapshot row expires this many seconds after its tick.
@@ -47,26 +48,37 @@ def market_bars(ticks: DataFrame, duration: str = BAR_DURATION) -> DataFrame:
     """
     timed = ticks.filter(F.col("ts").isNotNull())
     return timed.groupBy(F.window("ts", duration).alias("w")).agg(
-        F.avg("price").alias("avg_market_price"),
-        F.sum("volume").alias("total_volume"),
-        F.count("symbol").alias("active_symbols"),
-        F.count_distinct("symbol").alias("distinct_symbols"),
-        F.avg("change_percent").alias("avg_change_percent"),
-        F.max("change_percent").alias("max_change_percent"),
-        F.min("change_percent").alias("min_change_percent"),
+        *bar_measures(distinct=F.count_distinct("symbol"))
     ).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        "avg_market_price",
+        exact_mean("_price_units", "_price_n").alias("avg_market_price"),
         "total_volume",
         "active_symbols",
         "distinct_symbols",
-        "avg_change_percent",
+        exact_mean("_pct_units", "_pct_n").alias("avg_change_percent"),
         "max_change_percent",
         "min_change_percent",
     )
 
 
+def bar_measures(distinct: Column) -> list[Column]:
+    """Aggregates of a market bar. Means are kept as exact unit sums and counts
+    (prices and percents have at most 4 decimals) and finished by
+    :func:`quotewise.functions.exact_mean`."""
+    return [
+        F.sum(units(F.col("price"))).alias("_price_units"),
+        F.count("price").alias("_price_n"),
+        F.sum("volume").alias("total_volume"),
+        F.count("symbol").alias("active_symbols"),
+        distinct.alias("distinct_symbols"),
+        F.sum(units(F.col("change_percent"))).alias("_pct_units"),
+        F.count("change_percent").alias("_pct_n"),
+        F.max("change_percent").alias("max_change_percent"),
+        F.min("change_percent").alias("min_change_percent"),
+    ]
+
+
 def newest_per_symbol(ticks: DataFrame, columns: list[str], tie: list[str]) -> DataFrame:
     """The newest row per symbol by ``(ts, *tie)``.
 
@@ -193,11 +205,19 @@ def market_stats(latest: DataFrame, calculated_at: dt.datetime | str) -> DataFra
     """Statistics over the latest quote of every symbol, with no expiry. Always one row."""
     return latest.agg(
         F.count(F.lit(1)).alias("total_symbols"),
-        F.avg("change_percent").alias("avg_change_percent"),
+        F.sum(units(F.col("change_percent"))).alias("_pct_units"),
+        F.count("change_percent").alias("_pct_n"),
         F.max("change_percent").alias("max_change_percent"),
         F.min("change_percent").alias("min_change_percent"),
         F.sum("volume").alias("total_volume"),
-    ).withColumn("calculated_at", ts_literal(calculated_at))
+    ).select(
+        "total_symbols",
+        exact_mean("_pct_units", "_pct_n").alias("avg_change_percent"),
+        "max_change_percent",
+        "min_change_percent",
+        "total_volume",
+        ts_literal(calculated_at).alias("calculated_at"),
+    )
 
 
 def market_cap_change(snapshot: DataFrame, listings: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def macd(spark: SparkSession, folder: str) -> DataFrame:
 def market_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute market-wide bars over the stored history."""
     configure(spark)
-    return rounded(market.market_bars(read_ticks(spark, folder)), ["avg_market_price", "avg_change_percent"])
+    return market.market_bars(read_ticks(spark, folder))
 
 
 def latest_quotes(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -156,7 +156,7 @@ def market_stats_refresh(spark: SparkSession, folder: str, as_of=None) -> DataFr
     configure(spark)
     as_of = _as_of(spark, folder, as_of)
     latest = market.latest_quotes(read_ticks(spark, folder), as_of)
-    return rounded(market.market_stats(latest, as_of), ["avg_change_percent"])
+    return market.market_stats(latest, as_of)
 
 
 def market_cap_change(spark: SparkSession, folder: str, as_of=None, ttl: int = SNAPSHOT_TTL_SECONDS) -> DataFrame:
