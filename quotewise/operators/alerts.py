@@ -13,8 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotewise.operators.market import seconds_before, ts_literal
 from quotewise.operators.sequence import DEFAULT_BLOCK_ROWS, block_window, core_rows, framed
@@ -111,12 +114,13 @@ def first_triggers(
     satisfies the rule; the rule fires at ``max(ts, created_at)`` on the
     first such quote by ``order``.
 
-    The join never pairs a rule with every quote of its symbol. Time is cut
+    No rule is ever paired with the quotes of its symbol. Time is cut
     into buckets; per (symbol, bucket) the highest and lowest valid price are
     aggregated, and a rule is compared with those summaries for every bucket
     it spans. A bucket the rule covers completely fires if its summary says
     so, so only the rule's first and last (partial) buckets and its first
-    fully covered firing bucket, at most three, are joined quote by quote.
+    fully covered firing bucket, at most three, are searched quote by quote,
+    with a sparse-table descent (O(log n) per rule) rather than a join.
 
     With ``until``, only quotes and rules up to that time are read; triggers
     at or before ``until`` are unchanged by that restriction.
@@ -162,13 +166,12 @@ def first_triggers(
         F.col("_first_full").isNull() | (F.col("bucket") <= F.col("_first_full"))
     ).select("alert_id", "user_id", "symbol", "condition", "target_price", "created_at", "alert_end", "bucket")
 
-    pairs = chosen.join(spans, ["symbol", "bucket"]).filter(
-        (F.greatest(F.col("ts"), F.col("created_at")) < F.least(F.col("quote_end"), F.col("alert_end")))
-        & _satisfied(F.col("condition"), F.col("target_price"), F.col("price"))
-    )
+    quote_cols = list(dict.fromkeys([*order, *quote_ref]))
+    hits = _first_hits(chosen, spans.select("symbol", "bucket", *quote_cols, "price", "quote_end"), order,
+                       quote_cols)
     pick = F.struct(*[F.col(c) for c in order], F.col("price").alias("_price"),
                     *[F.col(c).alias(f"_ref_{c}") for c in quote_ref])
-    fired = pairs.groupBy("alert_id", "user_id", "symbol", "condition", "target_price", "created_at").agg(
+    fired = hits.groupBy("alert_id", "user_id", "symbol", "condition", "target_price", "created_at").agg(
         F.min(pick).alias("_q")
     )
     return fired.select(
@@ -179,6 +182,115 @@ def first_triggers(
     )
 
 
+def _sparse_table(values: np.ndarray, combine) -> list[np.ndarray]:
+    """levels[k][i] = combine of values[i : i + 2**k]."""
+    levels = [values]
+    k = 1
+    while (1 << k) <= len(values):
+        prev, half = levels[-1], 1 << (k - 1)
+        levels.append(combine(prev[:-half], prev[half:]))
+        k += 1
+    return levels
+
+
+def _first_not_failing(levels, values, lo, hi, target, fails):
+    """Per query, the first index in [lo, hi) whose value does not fail, else -1.
+
+    Binary lifting over the sparse table: skip a block of 2**k values while
+    its extreme still fails, for k from large to small; O(log n) per query.
+    """
+    pos = lo.copy()
+    for k in range(len(levels) - 1, -1, -1):
+        step = 1 << k
+        can = pos + step <= hi
+        extreme = levels[k][np.where(can, pos, 0)]
+        pos = np.where(can & fails(extreme, target), pos + step, pos)
+    inside = pos < hi
+    ok = inside & ~fails(values[np.where(inside, pos, 0)], target)
+    return np.where(ok, pos, -1)
+
+
+def _micros(series: pd.Series) -> np.ndarray:
+    return series.to_numpy("datetime64[us]").astype("int64")
+
+
+def _match_sorted(quote_cols: list[str], out_cols: list[str]):
+    """mapInPandas body: rows arrive sorted by (symbol, bucket, kind, order)."""
+
+    def match_group(frame: pd.DataFrame, start: int, stop: int, picks: list, rule_rows: list) -> None:
+        kind = frame["_kind"].to_numpy()[start:stop]
+        n_quotes = int((kind == 0).sum())
+        if n_quotes == 0 or n_quotes == stop - start:
+            return
+        q0, r0 = start, start + n_quotes
+        ts = _micros(frame["ts"].iloc[q0:r0])
+        ends = _micros(frame["quote_end"].iloc[q0:r0])
+        price = frame["price"].to_numpy("float64")[q0:r0]
+        created = _micros(frame["created_at"].iloc[r0:stop])
+        alert_end = _micros(frame["alert_end"].iloc[r0:stop])
+        target = frame["target_price"].to_numpy("float64")[r0:stop]
+        above = (frame["condition"].to_numpy()[r0:stop] == "above")
+        # Quote ends never decrease along a symbol's quotes, so the quotes a
+        # rule can see form one range: valid after created_at, started before alert_end.
+        lo = np.searchsorted(ends, created, side="right")
+        hi = np.searchsorted(ts, alert_end, side="left")
+        first = np.full(stop - r0, -1)
+        if above.any():
+            first[above] = _first_not_failing(_sparse_table(price, np.maximum), price, lo[above], hi[above],
+                                              target[above], lambda v, t: v < t)
+        if (~above).any():
+            first[~above] = _first_not_failing(_sparse_table(price, np.minimum), price, lo[~above], hi[~above],
+                                               target[~above], lambda v, t: v > t)
+        found = np.flatnonzero(first >= 0)
+        picks.append(q0 + first[found])
+        rule_rows.append(r0 + found)
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            keys = frame["symbol"].astype(str).to_numpy() + "\x00" + frame["bucket"].astype(str).to_numpy()
+            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            starts = np.concatenate([[0], cuts])
+            stops = np.concatenate([cuts, [len(frame)]])
+            # The last group may continue in the next batch.
+            pending = frame.iloc[starts[-1]:].reset_index(drop=True)
+            yield emit(frame, starts[:-1], stops[:-1])
+        if pending is not None and len(pending):
+            yield emit(pending, np.array([0]), np.array([len(pending)]))
+
+    def emit(frame: pd.DataFrame, starts, stops) -> pd.DataFrame:
+        picks, rule_rows = [], []
+        for start, stop in zip(starts, stops):
+            match_group(frame, int(start), int(stop), picks, rule_rows)
+        q_idx = np.concatenate(picks) if picks else np.array([], dtype=int)
+        r_idx = np.concatenate(rule_rows) if rule_rows else np.array([], dtype=int)
+        rules = frame.iloc[r_idx][["alert_id", "user_id", "symbol", "condition", "target_price", "created_at"]]
+        quotes = frame.iloc[q_idx][[*quote_cols, "price"]]
+        return pd.concat([rules.reset_index(drop=True), quotes.reset_index(drop=True)], axis=1)[out_cols]
+
+    return run
+
+
+def _first_hits(chosen: DataFrame, spans: DataFrame, order: Sequence[str], quote_cols: list[str]) -> DataFrame:
+    """For every (rule, bucket) pair chosen, the rule's first satisfying quote in the bucket.
+
+    Only quotes of buckets some rule needs are kept (a semi-join on the
+    chosen keys). Rules and those quotes are hash-partitioned by (symbol,
+    bucket) and sorted, and one pandas pass per partition searches each
+    bucket with a sparse-table descent: O(log n) per rule, and no rule is
+    ever paired with the quotes of its bucket.
+    """
+    needed = chosen.select("symbol", "bucket").distinct()
+    quotes = spans.join(needed, ["symbol", "bucket"], "left_semi").withColumn("_kind", F.lit(0))
+    tagged = quotes.unionByName(chosen.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    fields = {f.name: f for f in tagged.schema.fields}
+    out_cols = ["alert_id", "user_id", "symbol", "condition", "target_price", "created_at", *quote_cols, "price"]
+    out = T.StructType([fields[c] for c in out_cols])
+    ordered = tagged.repartition("symbol", "bucket").sortWithinPartitions("symbol", "bucket", "_kind", *order)
+    return ordered.mapInPandas(_match_sorted(quote_cols, out_cols), out)
+
+
 def pending_alerts(rules: DataFrame, triggers: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Rules live at ``as_of`` (created, not replaced or expired) and not yet fired."""
     at = ts_literal(as_of)
