@@ -10,7 +10,7 @@ from tests.helpers import at
 
 QUOTE = "symbol string, id long, price double, change double, change_percent double, volume long, ts timestamp"
 
-# The five seed quotes of the original database, all at one time.
+# Five made-up quotes sharing one timestamp.
 SEED = [
     ("AAPL", 1, 150.25, 2.15, 1.45, 1000000),
     ("GOOGL", 2, 2750.80, -15.20, -0.55, 500000),
