@@ -22,8 +22,7 @@ from pyspark.sql import types as T
 from quotewise.operators import alerts
 from quotewise.schemas import ENVELOPE
 from quotewise.streaming.ingest import FAR_FUTURE, HOLD_SECONDS, ORDER, accepted_ticks
-from quotewise.session import path_exists
-from quotewise.streaming.state import VersionedTable
+from quotewise.streaming.state import VersionedTable, new_attempt, read_committed
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("alert_id", T.LongType()),
@@ -107,12 +106,7 @@ class AlertMonitor:
 
     def fired(self, before_batch: int | None = None) -> DataFrame:
         """Recorded firings, optionally only those of batches before ``before_batch``."""
-        if not path_exists(self.spark, self.fired_root):
-            return self.spark.createDataFrame([], FIRED_SCHEMA)
-        recorded = self.spark.read.parquet(self.fired_root)
-        if before_batch is not None:
-            recorded = recorded.filter(F.col("batch_id") < before_batch)
-        return recorded.select(*FIRED_SCHEMA.fieldNames())
+        return read_committed(self.spark, self.fired_root, FIRED_SCHEMA, before=before_batch)
 
     def _step(self, requests: DataFrame, quotes: DataFrame, broker, batch_id: int, final: bool) -> None:
         clock = self.clock.read_before(batch_id).first()
@@ -140,14 +134,15 @@ class AlertMonitor:
             )
             if not final:
                 triggers = triggers.filter(F.col("triggered_at") < F.lit(horizon))
-            target = f"{self.fired_root}/batch_id={batch_id}"
-            triggers.select(*FIRED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(target)
+            target = new_attempt(self.fired_root, batch_id, "batch_id")
+            triggers.select(*FIRED_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(target)
             fired_now = self.spark.read.schema(FIRED_SCHEMA).parquet(target)
             messages = fired_now.select(
                 F.lit("alert").alias("type"), "alert_id", "user_id", "symbol", "current_price", "target_price",
                 "condition", F.date_format("triggered_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
             )
-            messages.write.mode("overwrite").partitionBy("user_id").json(f"{self.messages_root}/batch_id={batch_id}")
+            messages.write.mode("errorifexists").partitionBy("user_id").json(
+                new_attempt(self.messages_root, batch_id, "batch_id"))
             if horizon != FAR_FUTURE:
                 rules_from = horizon - RULE_LIFE
                 all_requests = all_requests.filter(F.col("created_at") >= F.lit(rules_from))
