@@ -68,10 +68,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     patterns = F.filter("secrets", lambda s: s["kind"] != secret_scan.TAGGED)
-    return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(listed(patterns), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 
 
