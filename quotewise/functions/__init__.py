@@ -6,8 +6,9 @@ from quotewise.functions.columns import (
     half_away,
     json_decimal,
     json_integer,
+    mean_of,
     units,
     utf8,
 )
 
-__all__ = ["event_time", "exact_mean", "half_away", "json_decimal", "json_integer", "units", "utf8"]
+__all__ = ["event_time", "exact_mean", "half_away", "json_decimal", "json_integer", "mean_of", "units", "utf8"]

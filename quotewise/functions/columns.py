@@ -57,6 +57,21 @@ def units(value: Column, scale: int = 4) -> Column:
     return F.round(value * F.lit(10**scale), 0).cast("long")
 
 
+def mean_of(column: str, places: int = 6) -> Column:
+    """Mean of a double column, rounded half away from zero.
+
+    Values are summed as decimals with 10 places, so the order of rows does not
+    matter and stored prices add up exactly. If a value or the sum is too large
+    for that, the plain mean of the doubles is taken.
+    """
+    value = F.col(column)
+    exact = value.cast("string").try_cast("decimal(28,10)")
+    all_fit = F.count(exact) == F.count(value)
+    mean = F.try_sum(exact).cast("decimal(38,10)") / F.count(value).cast("decimal(20,0)")
+    fits = all_fit & (F.count(value) > 0)
+    return F.coalesce(F.when(fits, F.round(mean, places).cast("double")), F.round(F.avg(value), places))
+
+
 def exact_mean(total_units: str, count: str, scale: int = 4, places: int = 6) -> Column:
     """Mean of values summed as ``10 ** -scale`` units, rounded half away from zero.
 

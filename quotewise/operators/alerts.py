@@ -182,6 +182,10 @@ def first_triggers(
     )
 
 
+#: Rules of one symbol and bucket that are searched in one task.
+RULES_PER_TASK = 20_000
+
+
 def _sparse_table(values: np.ndarray, combine) -> list[np.ndarray]:
     """levels[k][i] = combine of values[i : i + 2**k]."""
     levels = [values]
@@ -249,7 +253,8 @@ def _match_sorted(quote_cols: list[str], out_cols: list[str]):
         pending = None
         for batch in batches:
             frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-            keys = frame["symbol"].astype(str).to_numpy() + "\x00" + frame["bucket"].astype(str).to_numpy()
+            keys = (frame["symbol"].astype(str) + "\x00" + frame["bucket"].astype(str)
+                    + "\x00" + frame["_part"].astype(str)).to_numpy()
             cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
             starts = np.concatenate([[0], cuts])
             stops = np.concatenate([cuts, [len(frame)]])
@@ -275,19 +280,29 @@ def _match_sorted(quote_cols: list[str], out_cols: list[str]):
 def _first_hits(chosen: DataFrame, spans: DataFrame, order: Sequence[str], quote_cols: list[str]) -> DataFrame:
     """For every (rule, bucket) pair chosen, the rule's first satisfying quote in the bucket.
 
-    Only quotes of buckets some rule needs are kept (a semi-join on the
-    chosen keys). Rules and those quotes are hash-partitioned by (symbol,
-    bucket) and sorted, and one pandas pass per partition searches each
+    Only quotes of buckets some rule needs are kept. A bucket with many rules
+    is cut into parts, each with a share of the rules and all of the bucket's
+    quotes. Rules and quotes are hash-partitioned by (symbol, bucket, part) and sorted, and one pandas pass per partition searches each
     bucket with a sparse-table descent: O(log n) per rule, and no rule is
     ever paired with the quotes of its bucket.
     """
-    needed = chosen.select("symbol", "bucket").distinct()
-    quotes = spans.join(needed, ["symbol", "bucket"], "left_semi").withColumn("_kind", F.lit(0))
-    tagged = quotes.unionByName(chosen.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    needed = chosen.groupBy("symbol", "bucket").agg(F.ceil(F.count(F.lit(1)) / RULES_PER_TASK).alias("_parts"))
+    rules = chosen.join(needed, ["symbol", "bucket"]).withColumn("_part", F.pmod(F.xxhash64("alert_id"), "_parts"))
+    quotes = spans.join(needed, ["symbol", "bucket"]).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+
+    def with_zeros(df: DataFrame, other: DataFrame) -> DataFrame:
+        """Whole-number columns that only ``other`` has, as zeros: pandas would turn ids beside nulls into doubles."""
+        missing = [f.name for f in other.schema.fields if f.dataType == T.LongType() and f.name not in df.columns]
+        return df.withColumns({c: F.lit(0).cast("long") for c in missing})
+
+    tagged = with_zeros(quotes, rules).withColumn("_kind", F.lit(0)).unionByName(
+        with_zeros(rules, quotes).withColumn("_kind", F.lit(1)), allowMissingColumns=True)
     fields = {f.name: f for f in tagged.schema.fields}
     out_cols = ["alert_id", "user_id", "symbol", "condition", "target_price", "created_at", *quote_cols, "price"]
     out = T.StructType([fields[c] for c in out_cols])
-    ordered = tagged.repartition("symbol", "bucket").sortWithinPartitions("symbol", "bucket", "_kind", *order)
+    ordered = tagged.repartition("symbol", "bucket", "_part").sortWithinPartitions(
+        "symbol", "bucket", "_part", "_kind", *order)
     return ordered.mapInPandas(_match_sorted(quote_cols, out_cols), out)
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.functions import exact_mean, units
+from quotewise.functions import exact_mean, mean_of, units
 from quotewise.operators.ranking import top_k, with_position
 
 # A snapshot row expires this many seconds after its tick.
@@ -52,28 +52,25 @@ def market_bars(ticks: DataFrame, duration: str = BAR_DURATION) -> DataFrame:
     ).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        exact_mean("_price_units", "_price_n").alias("avg_market_price"),
+        "avg_market_price",
         "total_volume",
         "active_symbols",
         "distinct_symbols",
-        exact_mean("_pct_units", "_pct_n").alias("avg_change_percent"),
+        "avg_change_percent",
         "max_change_percent",
         "min_change_percent",
     )
 
 
 def bar_measures(distinct: Column) -> list[Column]:
-    """Aggregates of a market bar. Means are kept as exact unit sums and counts
-    (prices and percents have at most 4 decimals) and finished by
-    :func:`quotewise.functions.exact_mean`."""
+    """Aggregates of a market bar; none of them fails on any value that can be
+    decoded. A total volume beyond a bigint is null."""
     return [
-        F.sum(units(F.col("price"))).alias("_price_units"),
-        F.count("price").alias("_price_n"),
-        F.sum("volume").alias("total_volume"),
+        mean_of("price").alias("avg_market_price"),
+        F.try_sum("volume").alias("total_volume"),
         F.count("symbol").alias("active_symbols"),
         distinct.alias("distinct_symbols"),
-        F.sum(units(F.col("change_percent"))).alias("_pct_units"),
-        F.count("change_percent").alias("_pct_n"),
+        mean_of("change_percent").alias("avg_change_percent"),
         F.max("change_percent").alias("max_change_percent"),
         F.min("change_percent").alias("min_change_percent"),
     ]

@@ -2,7 +2,8 @@
 
 ``row_number()`` over a window with no partition moves every row into a single
 partition. :func:`with_position` instead range-partitions the rows by the sort
-key (Spark samples the key to split it evenly), counts rows per partition, and
+key (Spark samples the key to split it evenly), stores the sorted rows with their
+partition's number, so that every later step sees the same split, counts rows per partition, and
 adds each partition's running offset. The offsets table has one row per
 partition, so broadcasting it is bounded by the partition count, not the data.
 """
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.session import cut_lineage
+
 
 def with_position(
     df: DataFrame,
@@ -27,11 +30,11 @@ def with_position(
     are deterministic and a retried task renumbers its rows identically. With
     ``total_name``, every row also carries the total row count.
     """
-    ranged = df.orderBy(*order).select(
+    ranged = cut_lineage(df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ))
     per_part = ranged.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

@@ -28,7 +28,7 @@ WITH k AS (
 ), latest AS (
   SELECT t.*, a.as_of, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, id DESC) AS rn
   FROM t, a WHERE ts <= a.as_of
-), fresh AS (SELECT symbol, price FROM latest WHERE rn = 1 AND ts > as_of - INTERVAL 7200 SECOND),
+), fresh AS (SELECT symbol, price FROM latest WHERE rn = 1 AND ts > as_of - INTERVAL 300 SECOND),
 waiting AS (
   SELECT r.* FROM rules r, a
   WHERE r.created_at <= a.as_of AND a.as_of < r.alert_end

@@ -9,4 +9,4 @@ r AS (
   FROM t, a WHERE ts <= a.as_of
 )
 SELECT symbol, id, price, change, change_percent, volume, ts
-FROM r WHERE rn = 1 AND ts > as_of - INTERVAL 7200 SECOND
+FROM r WHERE rn = 1 AND ts > as_of - INTERVAL 300 SECOND

@@ -19,10 +19,8 @@ from quotewise.session import run_folder, use_utc
 from quotewise.sources import sinks
 from quotewise.sources.tables import read_table, read_ticks
 
-# Expiry used by the snapshot jobs when none is given. A replayed history is
-# sparser than a live feed, so the jobs look back two hours rather than the
-# live five minutes (market.DEFAULT_TTL_SECONDS).
-SNAPSHOT_TTL_SECONDS = 7200
+# Expiry of live quotes used by the snapshot jobs when none is given.
+SNAPSHOT_TTL_SECONDS = market.DEFAULT_TTL_SECONDS
 # Symbol looked up by the point-lookup and history jobs when none is given.
 DEFAULT_SYMBOL = "mgx9"
 
@@ -35,13 +33,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def history_as_of(spark: SparkSession, folder: str) -> dt.datetime:
-    """Newest event time in the stored history (a one-value aggregate)."""
-    value = read_table(spark, folder, "tick_history").agg(F.max("timestamp")).first()[0]
-    if value is None:
-        return dt.datetime(1970, 1, 1)
-    if value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
+    """Newest event time in the stored history in UTC, whatever the driver's own time zone."""
+    micros = read_table(spark, folder, "tick_history").agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros or 0)
 
 
 def _as_of(spark, folder, as_of):

@@ -7,7 +7,7 @@ WITH t AS (
 r AS (
   SELECT t.*, a.as_of, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, id DESC) AS rn
   FROM t, a WHERE ts <= a.as_of
-), f AS (SELECT * FROM r WHERE rn = 1 AND ts > as_of - INTERVAL 7200 SECOND)
+), f AS (SELECT * FROM r WHERE rn = 1 AND ts > as_of - INTERVAL 300 SECOND)
 SELECT 'market_update' AS type,
        CAST(row_number() OVER (ORDER BY change_percent DESC NULLS LAST, symbol) AS INTEGER) AS position,
        symbol, price, change, change_percent, volume, ts, count(*) OVER () AS total, as_of AS sent_at

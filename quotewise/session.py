@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -23,13 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage that every executor
     can reach; stream checkpoints, snapshot versions and lineage cuts go
-    below it. Only when the session leaves it unset (a local run or a test)
-    is a fresh local folder created and registered.
+    below it. A local session that leaves it unset gets a fresh folder; on a
+    cluster that is an error, as executors do not share local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quotewise-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -42,21 +44,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the os module."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store a result in the shared checkpoint folder, so that no later step or lost executor repeats its work."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if a path exists on the file system that Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-__all__ = ["use_utc", "checkpoint_root", "run_folder", "local_path", "path_exists"]
+__all__ = ["use_utc", "checkpoint_root", "run_folder", "cut_lineage"]

@@ -43,21 +43,3 @@ def ticks_from_history(history: DataFrame) -> DataFrame:
 def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tick history as engine ticks (see :func:`ticks_from_history`)."""
     return ticks_from_history(read_table(spark, folder, "tick_history"))
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a narrow scan over the cluster before CPU-heavy per-row work.
-
-    A small table stored as one file and one row group scans as a single
-    task, so parsing its JSON would run on one core. When the scan yields
-    fewer partitions than the cluster's parallelism, rows are dealt
-    round-robin into that many partitions; a large input already has more
-    partitions than cores and is left untouched (no extra shuffle).
-    Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -143,3 +143,11 @@ def test_outcomes_and_pending(spark):
     assert sorted(r["alert_id"] for r in before_firing.collect()) == [2, 3, 4]
     after_firing = alerts.pending_alerts(rules, triggers, at(250))
     assert sorted(r["alert_id"] for r in after_firing.collect()) == [2, 3]
+
+
+def test_large_ids_and_many_rules_of_one_symbol(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "RULES_PER_TASK", 3)
+    big = 2**53 + 1
+    rules = alerts.register_alerts(requests(spark, [(big + i, f"u{i}", "S", 10.0, "above", 0) for i in range(20)]))
+    out = fired(alerts.first_triggers(rules, quotes(spark, [(big + 2, "S", 5, 11.0), (big + 4, "S", 6, 12.0)])))
+    assert out == {big + i: (big + 2, at(5)) for i in range(20)}

@@ -10,13 +10,12 @@ from tests.helpers import at
 
 QUOTE = "symbol string, id long, price double, change double, change_percent double, volume long, ts timestamp"
 
-# Five made-up quotes sharing one timestamp.
+# Four quotes invented for these tests, at one time.
 SEED = [
-    ("AAPL", 1, 150.25, 2.15, 1.45, 1000000),
-    ("GOOGL", 2, 2750.80, -15.20, -0.55, 500000),
-    ("MSFT", 3, 342.15, 5.25, 1.56, 800000),
-    ("TSLA", 4, 245.67, -8.33, -3.28, 2000000),
-    ("NVDA", 5, 465.89, 12.45, 2.75, 1200000),
+    ("KQ1", 11, 20.5, 0.41, 2.04, 700),
+    ("LW2", 12, 8.0, -0.4, -4.76, 9100),
+    ("MB3", 13, 305.0, 15.25, 5.26, 40),
+    ("NV4", 14, 61.2, 0.0, 0.0, 2500),
 ]
 
 
@@ -26,12 +25,12 @@ def seed(spark):
 
 def test_summary_of_seed_rows(spark):
     row = market.market_summary(seed(spark), at(10)).first()
-    assert row["total_symbols"] == 5
-    assert row["avg_change_percent"] == 0.39 and row["market_sentiment"] == "bullish"
-    assert [e["symbol"] for e in row["gainers"]] == ["NVDA", "MSFT", "AAPL", "GOOGL", "TSLA"]
-    assert [e["symbol"] for e in row["losers"]] == ["TSLA", "GOOGL", "AAPL", "MSFT", "NVDA"]
-    assert [e["symbol"] for e in row["most_active"]] == ["TSLA", "NVDA", "AAPL", "MSFT", "GOOGL"]
-    assert [e["rank"] for e in row["gainers"]] == [1, 2, 3, 4, 5]
+    assert row["total_symbols"] == 4
+    assert row["avg_change_percent"] == 0.64 and row["market_sentiment"] == "bullish"
+    assert [e["symbol"] for e in row["gainers"]] == ["MB3", "KQ1", "NV4", "LW2"]
+    assert [e["symbol"] for e in row["losers"]] == ["LW2", "NV4", "KQ1", "MB3"]
+    assert [e["symbol"] for e in row["most_active"]] == ["LW2", "NV4", "KQ1", "MB3"]
+    assert [e["rank"] for e in row["gainers"]] == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("changes,mean,sentiment", [
@@ -52,9 +51,9 @@ def test_empty_snapshot_has_no_summary(spark):
 
 def test_stats_over_seed_rows(spark):
     row = market.market_stats(seed(spark), at(0)).first()
-    assert row["total_symbols"] == 5 and row["total_volume"] == 5500000
-    assert row["avg_change_percent"] == 0.386
-    assert row["max_change_percent"] == 2.75 and row["min_change_percent"] == -3.28
+    assert row["total_symbols"] == 4 and row["total_volume"] == 12340
+    assert row["avg_change_percent"] == 0.635
+    assert row["max_change_percent"] == 5.26 and row["min_change_percent"] == -4.76
 
 
 def test_latest_quote_tie_and_expiry(spark):
@@ -94,3 +93,27 @@ def test_bar_counts_ticks_and_symbols(spark):
     bar = market.market_bars(ticks).first()
     assert (bar["active_symbols"], bar["distinct_symbols"], bar["total_volume"]) == (3, 1, 60)
     assert bar["avg_market_price"] == pytest.approx(7 / 3, abs=1e-6) and bar["avg_change_percent"] == 1.5
+
+
+def test_positions_survive_many_partitions(spark):
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(300_000).select(
+            F.concat(F.lit("S"), F.col("id")).alias("symbol"), "id", F.lit(1.0).alias("price"), F.lit(0.0).alias("change"),
+            (F.xxhash64("id") % 1000 / 100.0).alias("change_percent"), F.col("id").alias("volume"),
+            F.lit(at(0)).alias("ts"))
+        found = market.quote_board(rows).agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert tuple(found) == (300_000, 300_000, 1, 300_000)
+
+
+def test_bars_take_any_price_and_volume(spark):
+    ticks = spark.createDataFrame([
+        ("S", 1, 1.00004, 0.0, None, 2**62, at(1)), ("T", 2, 1.00004, 0.0, None, 2**62, at(2)),
+        ("S", 3, 1e20, 0.0, None, 1, at(61)), ("S", 4, 1e300, 0.0, None, 1, at(121)),
+    ], QUOTE)
+    bars = market.market_bars(ticks).orderBy("window_start").collect()
+    assert [b["avg_market_price"] for b in bars] == [1.00004, 1e20, 1e300]
+    assert [b["total_volume"] for b in bars] == [None, 1, 1]
