@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.components import connected_components, cut_lineage
+from quotewise.llm.components import connected_components
+from quotewise.session import cut_lineage
 
 HASH_SEED = 42
 BITS = 64

@@ -12,6 +12,7 @@ from quotewise.llm import (
     language_id,
     line_quality,
     piece_sampling,
+    repeated_spans,
     secret_scan,
     source_mix,
     token_counts,
@@ -82,3 +83,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     judged = language_id.identify_languages(docs, docs.where(~held_out))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one has."""
+    return repeated_spans.remove_repeats(documents(spark, folder), digest=True)

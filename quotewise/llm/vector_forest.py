@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.components import connected_components, cut_lineage
+from quotewise.llm.components import connected_components
 from quotewise.llm.fingerprints import Forest
+from quotewise.session import cut_lineage
 
 TILE = 2048
 
