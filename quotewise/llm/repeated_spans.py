@@ -19,16 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRIGGER = 20
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 NEVER = np.iinfo(np.int64).max
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+class Powers:
+    """The powers of the hash's base and of its inverse, for texts up to the longest one of a group."""
+
+    def __init__(self, texts: pd.Series) -> None:
+        longest = max(map(len, texts), default=0) + 1
+        self.up, self.down = (self.of(x, longest) for x in (BASE, INVERSE))
+
+    @staticmethod
+    def of(base: int, n: int) -> np.ndarray:
+        out = np.full(n, base, np.uint64)
+        out[:1] = 1
+        return np.cumprod(out, dtype=np.uint64)
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -39,15 +47,15 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 class Phrases:
     """The strings of ``length`` bytes of one text, and its phrases as runs of their starts."""
 
-    def __init__(self, data: bytes, length: int) -> None:
+    def __init__(self, data: bytes, length: int, powers: Powers) -> None:
         self.length, self.n = length, max(len(data) - length + 1, 0)
         self.start = self.end = np.zeros(0, np.int64)
         self.trigger = np.zeros(0, np.uint64)
         if not self.n:
             return
         codes = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-        self.sums = np.r_[np.zeros(1, np.uint64), np.cumsum(codes * powers(BASE, len(codes)), dtype=np.uint64)]
-        self.shift = powers(INVERSE, len(codes))
+        self.sums = np.r_[np.zeros(1, np.uint64), np.cumsum(codes * powers.up[:len(codes)], dtype=np.uint64)]
+        self.shift = powers.down
         least = scrambled((self.sums[TRIGGER:] - self.sums[:-TRIGGER]) * self.shift[:len(codes) - TRIGGER + 1])
         reach, width = 1, length - TRIGGER + 1
         while 2 * reach <= width:
@@ -61,11 +69,15 @@ class Phrases:
 
     def whole(self) -> np.ndarray:
         """A hash of each phrase with all bytes of its strings."""
+        if not self.n:
+            return self.trigger
         last = self.end + self.length - 1
         return scrambled((self.sums[last] - self.sums[self.start]) * self.shift[self.start] + (self.end - self.start).astype(np.uint64))
 
     def strings(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the strings in the given phrases."""
+        if not len(phrases):
+            return phrases, np.zeros(0, np.uint64)
         sizes = self.end[phrases] - self.start[phrases]
         at = np.arange(sizes.sum()) + np.repeat(self.start[phrases] - np.cumsum(sizes) + sizes, sizes)
         return at, scrambled((self.sums[at + self.length] - self.sums[at]) * self.shift[at])
@@ -99,13 +111,14 @@ def letters(group: int, key: np.ndarray, buckets: int, **columns: np.ndarray) ->
 
 def send_triggers(rows: pd.DataFrame, length: int, buckets: int) -> pd.DataFrame:
     """Each trigger of a group of documents once: its first document, and its phrase or 0 if it has several."""
-    parsed = [Phrases(data, length) for data in rows["data"]]
-    counts = [len(p.trigger) for p in parsed]
-    if not sum(counts):
-        return letters(0, np.zeros(0, np.uint64), buckets, phrase=np.zeros(0, np.uint32), doc=np.zeros(0, np.int64), more=np.zeros(0, np.uint8))
-    key = np.concatenate([p.trigger for p in parsed])
-    phrase = np.concatenate([(p.whole() >> np.uint64(32)).astype(np.uint32) | np.uint32(1) for p in parsed if p.n])
-    doc = np.repeat(rows["doc"].to_numpy(np.int64), counts)
+    powers, found = Powers(rows["data"]), []
+    for data in rows["data"]:
+        parsed = Phrases(data, length, powers)
+        found.append((parsed.trigger, (parsed.whole() >> np.uint64(32)).astype(np.uint32) | np.uint32(1)))
+    key, phrase = (np.concatenate(x) for x in zip(*found, strict=True))
+    doc = np.repeat(rows["doc"].to_numpy(np.int64), [len(k) for k, _ in found])
+    if not len(key):
+        return letters(0, key, buckets, phrase=phrase, doc=doc, more=np.zeros(0, np.uint8))
     order, new = first_of_each(key, doc)
     key, phrase, doc = key[order], phrase[order], doc[order]
     same = np.minimum.reduceat(phrase, new) == np.maximum.reduceat(phrase, new)
@@ -150,24 +163,27 @@ def reply(groups: pd.Series, key: np.ndarray, answer: np.ndarray, sizes: list[in
     return pd.DataFrame(rows, columns=["g", "key", "answer"])
 
 
-def look_up(replies: pd.DataFrame, wanted: list[np.ndarray]) -> list[np.ndarray]:
-    """The answer to each wanted key, or a number above all documents where there is none."""
-    key = np.concatenate([np.zeros(0, np.uint64), *(unpack(k, np.uint64) for k in replies["key"])])
-    answer = np.concatenate([np.zeros(0, np.int64), *(unpack(a, np.int64) for a in replies["answer"])])
-    order = np.argsort(key)
-    key, answer = np.r_[key[order], np.uint64(2**64 - 1)], np.r_[answer[order], NEVER]
-    found = []
-    for w in wanted:
-        at = np.minimum(np.searchsorted(key, w), len(key) - 1)
-        found.append(np.where(key[at] == w, answer[at], NEVER))
-    return found
+class Answers:
+    """The answers that a group has got, by key."""
+
+    def __init__(self, replies: pd.DataFrame) -> None:
+        key = np.concatenate([np.zeros(0, np.uint64), *(unpack(k, np.uint64) for k in replies["key"])])
+        answer = np.concatenate([np.zeros(0, np.int64), *(unpack(a, np.int64) for a in replies["answer"])])
+        order = np.argsort(key)
+        self.key, self.answer = np.r_[key[order], np.uint64(2**64 - 1)], np.r_[answer[order], NEVER]
+
+    def to(self, wanted: np.ndarray) -> np.ndarray:
+        """The answer to each key, or a number above all documents where there is none."""
+        at = np.minimum(np.searchsorted(self.key, wanted), len(self.key) - 1)
+        return np.where(self.key[at] == wanted, self.answer[at], NEVER)
 
 
 def send_strings(rows: pd.DataFrame, replies: pd.DataFrame, length: int, buckets: int) -> pd.DataFrame:
     """The strings of phrases that differ from others with their trigger, each with its first document."""
-    parsed = [Phrases(data, length) for data in rows["data"]]
-    first = look_up(replies, [p.trigger for p in parsed])
-    found = [p.strings(np.flatnonzero(f == -1))[1] if p.n else np.zeros(0, np.uint64) for p, f in zip(parsed, first, strict=True)]
+    powers, answers, found = Powers(rows["data"]), Answers(replies), []
+    for data in rows["data"]:
+        parsed = Phrases(data, length, powers)
+        found.append(parsed.strings(np.flatnonzero(answers.to(parsed.trigger) == -1))[1])
     key = np.concatenate([np.zeros(0, np.uint64), *found])
     doc = np.repeat(rows["doc"].to_numpy(np.int64), [len(f) for f in found])
     order, new = first_of_each(key, doc)
@@ -180,13 +196,13 @@ def send_strings(rows: pd.DataFrame, replies: pd.DataFrame, length: int, buckets
 
 def cut_texts(rows: pd.DataFrame, replies: pd.DataFrame, length: int) -> pd.DataFrame:
     """Remove the repeated bytes of a group's documents."""
-    parsed = [Phrases(data, length) for data in rows["data"]]
-    whole = look_up(replies[replies["kind"] == 0], [p.trigger for p in parsed])
-    singles = [p.strings(np.flatnonzero(f == -1)) if p.n else (np.zeros(0, int), np.zeros(0, np.uint64))
-               for p, f in zip(parsed, whole, strict=True)]
-    first = look_up(replies[replies["kind"] == 1], [h for _, h in singles])
-    out = []
-    for doc, data, p, w, (at, _), f in zip(rows["doc"], rows["data"], parsed, whole, singles, first, strict=True):
+    powers, out = Powers(rows["data"]), []
+    phrases, strings = (Answers(replies[replies["kind"] == kind]) for kind in (0, 1))
+    for doc, data in zip(rows["doc"], rows["data"], strict=True):
+        p = Phrases(data, length, powers)
+        w = phrases.to(p.trigger)
+        at, hashes = p.strings(np.flatnonzero(w == -1))
+        f = strings.to(hashes)
         change = np.zeros(len(data) + 1, np.int64)
         known = (w >= 0) & (w < doc)
         np.add.at(change, p.start[known], 1)
@@ -210,7 +226,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False, key:
     their SHA-256 as ``kept_sha256``. A null text counts as empty; short texts stay whole.
     Rows with one key count as one document for each other. Rows with a null key are left out.
 
-    Documents are dealt to groups of about 16 MB by key. Groups exchange one
+    Documents are dealt to groups of about 8 MB by key. Groups exchange one
     entry for each distinct trigger and, where needed, string, however often they have it.
     """
     bytes_of = F.coalesce(F.col(text), F.lit("")).cast("binary")
