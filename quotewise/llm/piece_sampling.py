@@ -15,7 +15,8 @@ from quotewise.llm.words import WordIds, text_slices
 
 #: A literal piece mark in a text is spelled in bytes, as its piece would decode to a space.
 WORD = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
-KEPT_EDGES = 8_000_000
+KEPT_EDGES = 3_000_000
+SLICE_CHARS = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -175,7 +176,7 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
         for row_seeds, batch in batches:
             texts, encoded = batch.tolist(), []
             seeds = row_seeds.to_numpy(np.int64).view(np.uint64)
-            for start, end in text_slices(texts):
+            for start, end in text_slices(texts, SLICE_CHARS):
                 if len(lattices.odds) > KEPT_EDGES:
                     lattices = Lattices(weights)
                 words = [WORD.findall(" " + t) if t else [] for t in texts[start:end]]

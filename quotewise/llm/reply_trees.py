@@ -101,9 +101,9 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
         F.filter(F.col("turns.span"), lambda s: s.isNotNull()).alias("loss_spans"))
 
 
-def read_turns(formatted: Column) -> Column:
+def read_turns(formatted: str | Column) -> Column:
     """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
-    parts = F.filter(F.split(formatted, TURN_END), lambda part: part != "")
+    parts = F.filter(F.split(F.col(formatted) if isinstance(formatted, str) else formatted, TURN_END), lambda part: part != "")
     return F.transform(parts, lambda part: F.struct(
         unescaped(F.substring_index(F.substring(part, 2, 2**31 - 1), ">", 1)).alias("role"),
         unescaped(F.substring_index(part, ">", -1)).alias("text")))
