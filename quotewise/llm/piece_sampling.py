@@ -15,7 +15,7 @@ from quotewise.llm.words import WordIds, text_slices
 
 #: A literal piece mark in a text is spelled in bytes, as its piece would decode to a space.
 WORD = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
-KEPT_EDGES = 3_000_000
+KEPT_EDGES = 4_000_000
 SLICE_CHARS = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -174,7 +174,7 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         lattices = Lattices(weights)
         for row_seeds, batch in batches:
-            texts, encoded = batch.tolist(), []
+            texts = batch.tolist()
             seeds = row_seeds.to_numpy(np.int64).view(np.uint64)
             for start, end in text_slices(texts, SLICE_CHARS):
                 if len(lattices.odds) > KEPT_EDGES:
@@ -189,8 +189,7 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
                 tokens, spelled = spell_unknown(tokens, pieces.first_byte)
                 ends = np.r_[0, np.cumsum(spelled)][np.r_[0, np.cumsum(counts)]][np.r_[0, np.cumsum(sizes)]]
                 tokens = tokens.astype(np.int32)
-                encoded += [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            yield pd.Series(encoded, dtype=object)
+                yield pd.Series([tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], dtype=object)
 
     return docs.withColumn(into, encode(F.xxhash64(F.col(key), F.lit(seed)), F.coalesce(F.col(text), F.lit(""))))
 

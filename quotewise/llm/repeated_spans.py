@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRIGGER = 26
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 NEVER = np.iinfo(np.int64).max
@@ -226,7 +226,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, digest: bool = False, key:
     their SHA-256 as ``kept_sha256``. A null text counts as empty; short texts stay whole.
     Rows with one key count as one document for each other. Rows with a null key are left out.
 
-    Documents are dealt to groups of about 8 MB by key. Groups exchange one
+    Documents are dealt to groups of about 4 MB by key. Groups exchange one
     entry for each distinct trigger and, where needed, string, however often they have it.
     """
     bytes_of = F.coalesce(F.col(text), F.lit("")).cast("binary")
