@@ -56,18 +56,18 @@ class PieceWeights:
 class Lattices:
     """For each distinct word, the pieces that can end at each of its characters and their sampling odds.
 
-    ``odds`` holds, node after node, the node's number plus the running share of
-    its pieces, so that one sorted look-up of node + uniform draws a piece.
+    ``odds`` holds, node after node, the running share of its pieces, the longest
+    and mostly likeliest piece first, so that a draw is found within a step or two.
     """
 
     def __init__(self, pieces: PieceWeights) -> None:
         self.pieces, self.words = pieces, WordIds()
         self.last_node, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.odds, self.tokens, self.steps = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.nodes = 0
+        self.first_edge = np.zeros(0, np.int64)
 
     def edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every piece found in the words: last character, length, token and log weight."""
+        """Every piece found in the words: last character, length, token and log weight, longest first."""
         table, ends, steps, rows = self.pieces, [], [], []
         start, h, single = np.arange(len(codes)), np.zeros(len(codes), np.uint64), np.zeros(len(codes), bool)
         for k in range(table.longest):
@@ -84,8 +84,8 @@ class Lattices:
             if k == 0:
                 single[ends[0]] = True
         spelled = np.flatnonzero(~single)
-        rows = np.concatenate(rows)
-        return (np.r_[np.concatenate(ends), spelled], np.r_[np.concatenate(steps), np.ones(len(spelled), np.int32)],
+        rows = np.concatenate(rows[::-1])
+        return (np.r_[np.concatenate(ends[::-1]), spelled], np.r_[np.concatenate(steps[::-1]), np.ones(len(spelled), np.int32)],
                 np.r_[table.ids[rows], (-codes[spelled] - 1).astype(np.int32)],
                 np.r_[table.weights[rows], np.full(len(spelled), table.byte_weight)])
 
@@ -96,31 +96,31 @@ class Lattices:
         first = np.cumsum(lengths) - lengths
         place = np.arange(len(codes)) - np.repeat(first, lengths)
         end, step, token, weight = self.edges(codes, np.repeat(lengths, lengths) - place)
-        order = np.lexsort((end, place[end]))
-        end, step, token, weight = end[order], step[order], token[order], weight[order]
-        total = np.zeros(len(codes) + 1)
-        opening = step > place[end]
-        rounds = np.r_[0, np.cumsum(np.bincount(place[end]))].tolist()
-        for a, b in zip(rounds[:-1], rounds[1:], strict=True):
-            node = end[a:b]
-            value = weight[a:b] + np.where(opening[a:b], 0.0, total[node - step[a:b]])
-            new = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-            sizes = np.diff(np.r_[new, b - a])
-            top = np.maximum.reduceat(value, new)
-            total[node[new]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), new))
-            weight[a:b] = np.exp(value - total[node])
         order = np.argsort(end, kind="stable")
         end, step, token, weight = end[order], step[order], token[order], weight[order]
-        share = np.cumsum(weight)
         new = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
+        depth = place.astype(np.min_scalar_type(int(lengths.max())))[end]
+        by_depth = np.argsort(depth, kind="stable")
+        total = np.zeros(len(codes) + 1)
+        rounds = np.r_[0, np.cumsum(np.bincount(depth))].tolist()
+        for i, (a, b) in enumerate(zip(rounds[:-1], rounds[1:], strict=True)):
+            edge = by_depth[a:b]
+            node, back = end[edge], step[edge]
+            value = weight[edge] + np.where(back > i, 0.0, total[node - back])
+            begin = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            sizes = np.diff(np.r_[begin, b - a])
+            top = np.maximum.reduceat(value, begin)
+            total[node[begin]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begin))
+            weight[edge] = np.exp(value - total[node])
+        share = np.cumsum(weight)
         sizes = np.diff(np.r_[new, len(end)])
         share = np.clip(share - np.repeat(np.r_[0.0, share][new], sizes), 0.0, 1.0)
         share[new + sizes - 1] = 1.0
-        self.odds = np.r_[self.odds, self.nodes + end + share]
+        self.last_node = np.r_[self.last_node, len(self.first_edge) + first + lengths - 1]
+        self.first_edge = np.r_[self.first_edge, len(self.odds) + new]
+        self.odds = np.r_[self.odds, share]
         self.tokens, self.steps = np.r_[self.tokens, token], np.r_[self.steps, step]
-        self.last_node = np.r_[self.last_node, self.nodes + first + lengths - 1]
         self.lengths = np.r_[self.lengths, lengths]
-        self.nodes += len(codes)
 
     def sample(self, word: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backward sampling: walk every word from its end, drawing one piece a step; tokens and tokens per word."""
@@ -130,7 +130,11 @@ class Lattices:
         while len(row):
             seed = mix(seed + STEP)
             uniform = (seed >> np.uint64(11)).astype(np.float64) * 2.0**-53
-            edge = np.minimum(np.searchsorted(self.odds, node + uniform, side="right"), len(self.odds) - 1)
+            edge = self.first_edge[node]
+            low = np.flatnonzero(self.odds[edge] <= uniform)
+            while len(low):
+                edge[low] += 1
+                low = low[self.odds[edge[low]] <= uniform[low]]
             drawn.append(self.tokens[edge])
             rounds.append(row)
             count[row] += 1
