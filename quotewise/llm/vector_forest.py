@@ -13,13 +13,21 @@ from quotewise.llm.components import connected_components
 from quotewise.llm.fingerprints import Forest
 from quotewise.session import cut_lineage
 
-TILE = 2048
+TILE = 512
+# Directions tried for every split, and where along each of them the cut may lie.
+DIRECTIONS = 4
+CUTS = np.linspace(0.3, 0.7, 9)
+# Fewest sampled rows that can still place a split.
+LEAST_ROWS = 8
 
 
 class ProjectionTree:
-    """Recursive splits at the median of random projections, fitted on a sample of unit vectors.
+    """Recursive splits across random projections, fitted on a sample of unit vectors.
 
-    Vectors within ``spill`` of a split go to both sides, so close pairs stay together.
+    Vectors within ``spill`` of a split go to both sides, so close pairs stay
+    together. Of several directions and cuts near the middle a split takes the one
+    that sends the fewest rows to both sides; a node where that is still most
+    of them, as in a cluster of near copies, stays whole.
     """
 
     def __init__(self, sample: np.ndarray, leaf_rows: int, spill: float, rng: np.random.Generator) -> None:
@@ -33,17 +41,28 @@ class ProjectionTree:
                 direction, cut, *children = self.splits[parent]
                 children[side] = number
                 self.splits[parent] = (direction, cut, *children)
-            direction = rng.standard_normal(sample.shape[1])
-            direction /= np.linalg.norm(direction)
-            along = rows @ direction
-            cut = float(np.median(along)) if len(rows) else 0.0
-            left = along <= cut
-            if len(rows) <= leaf_rows or left.all():
+            direction, cut, shared = self.best_split(rows, rng) if len(rows) > leaf_rows else (None, 0.0, 1.0)
+            if shared > 0.5:
                 self.splits.append(None)
                 continue
             self.splits.append((direction, cut, -1, -1))
+            left = rows @ direction <= cut
             waiting += [(rows[left], number, 0), (rows[~left], number, 1)]
 
+    def best_split(self, rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float, float]:
+        """A direction, a cut along it and the share of rows that it sends to both sides."""
+        directions = rng.standard_normal((DIRECTIONS, rows.shape[1]))
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        at = (CUTS * (len(rows) - 1)).astype(int)
+        found = []
+        for direction in directions:
+            along = np.sort(rows @ direction)
+            cuts = (along[at] + along[np.minimum(at + 1, len(rows) - 1)]) / 2
+            both = np.searchsorted(along, cuts + self.spill, "right") - np.searchsorted(along, cuts - self.spill, "right")
+            best = int(both.argmin())
+            found.append((direction, float(cuts[best]), both[best] / len(rows)))
+        return min(found, key=lambda split: split[2])
+
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and the leaves they fall in; a row may have several."""
         rows, found, waiting = [], [], [(0, np.arange(len(vectors)))]
@@ -69,24 +88,60 @@ def unit_vectors(lists: pd.Series, width: int) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
 
-def close_pairs(vectors: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows i < j with a cosine of ``least`` or more, found in tiles of bounded size."""
-    for a in range(0, len(vectors), TILE):
-        for b in range(a, len(vectors), TILE):
-            i, j = np.nonzero(vectors[a:a + TILE] @ vectors[b:b + TILE].T >= least - 1e-9)
+def close_pairs(vectors: np.ndarray, least: float, cut: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows i < j with a cosine of ``least`` or more, found in tiles of bounded size.
+
+    With ``cut``, only pairs of a row before it and one from it on.
+    """
+    end = len(vectors) if cut is None else cut
+    for a in range(0, end, TILE):
+        for b in range(a if cut is None else cut, len(vectors), TILE):
+            cosines = vectors[a:min(a + TILE, end)] @ vectors[b:b + TILE].T
+            i, j = np.nonzero(cosines >= least - 1e-9)
+            unsure = cosines[i, j] < least + 1e-9
             i, j = i + a, j + b
-            i, j = i[i < j], j[i < j]
-            exact = np.einsum("nd,nd->n", vectors[i], vectors[j]) >= least
-            yield i[exact], j[exact]
+            close = i < j
+            close[unsure] &= np.einsum("nd,nd->n", vectors[i[unsure]], vectors[j[unsure]]) >= least
+            yield i[close], j[close]
+
+
+def leaf_marks(leaves: pd.Series, before: int) -> np.ndarray:
+    """One row of bits for each list, with a bit for every leaf number below ``before``."""
+    sizes = leaves.map(len).to_numpy()
+    row, leaf = np.repeat(np.arange(len(leaves)), sizes), np.concatenate(leaves.to_numpy())
+    row, leaf = row[leaf < before], leaf[leaf < before]
+    known, column = np.unique(leaf, return_inverse=True)
+    marks = np.zeros((len(leaves), len(known)), bool)
+    marks[row, column] = True
+    return np.packbits(marks, axis=1)
+
+
+def leaf_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Rows dealt out so that all pairs of one label and leaf meet, in groups of about twice ``block_rows`` at most.
+
+    ``placed`` has ``label``, ``node`` and the array ``leaves``. A larger group
+    is cut into blocks, and every pair of blocks (``one`` <= ``two``) is a group of its own.
+    """
+    spread = placed.withColumn("leaf", F.explode("leaves"))
+    large = (placed.select("label", F.explode("leaves").alias("leaf")).groupBy("label", "leaf").count()
+             .where(F.col("count") > block_rows)
+             .select("label", "leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
+    cut = spread.join(F.broadcast(large), ["label", "leaf"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return (cut.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+            .drop("blocks", "other"))
 
 
 def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6, leaf_rows: int = 1000, spill: float = 0.03,
-                           sample_rows: int = 50_000, seed: int = 0, key: str = "vec_id",
+                           sample_rows: int = 50_000, block_rows: int = 1024, seed: int = 0, key: str = "vec_id",
                            vector: str = "embedding", label: str = "label") -> DataFrame:
     """Link vectors of equal label whose cosine is ``least`` or more.
 
-    The trees are fitted on at most ``sample_rows`` vectors; every vector is
+    The trees are fitted on at most ``sample_rows`` vectors, with leaves for about
+    ``leaf_rows`` vectors of the whole table; every vector is
     sent to its leaves in every tree and compared there with those of its label.
+    Where more than ``block_rows`` of one label meet in a leaf, they are compared block by block.
     A pair that meets in several leaves counts in the first one only, so links are
     counted without listing pairs. Equal vectors count as one until the end.
 
@@ -95,7 +150,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6,
     or zero, hold null or non-finite values, or have no label link with nothing. Vectors of
     another length than most are not compared with the rest. Rows need distinct keys.
     """
-    values = F.transform(vector, lambda x: x.cast("double"))
+    number = "float" if rows.select(vector).dtypes[0][1] == "array<float>" else "double"
+    values = F.transform(vector, lambda x: x.cast(number))
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     table = rows.select(F.col(key).alias("id"), F.col(label).alias("label"),
                         F.when(sound & F.col(label).isNotNull(), values).alias("v"))
@@ -106,30 +162,27 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6,
     sample = groups.select("v").orderBy(F.xxhash64("node"), "node").limit(sample_rows).toPandas()["v"]
     rng = np.random.default_rng(seed)
     fitted = unit_vectors(sample, width)
-    forest = [ProjectionTree(fitted, leaf_rows, spill, rng) for _ in range(trees)]
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[batch["v"].map(len) == width].reset_index(drop=True)
-            vectors = unit_vectors(batch["v"], width)
-            placed = [tree.leaves(vectors) for tree in forest]
-            row = np.concatenate([r for r, _ in placed])
-            leaf = np.concatenate([x * trees + i for i, (_, x) in enumerate(placed)])
-            order = np.lexsort((leaf, row))
-            row, leaf = row[order], leaf[order]
-            sizes = np.bincount(row, minlength=len(batch))
-            every = np.split(leaf, np.cumsum(sizes)[:-1]) if len(batch) else []
-            out = batch.iloc[row].reset_index(drop=True)
-            yield out.assign(leaf=leaf, leaves=pd.Series([every[i] for i in row.tolist()], dtype=object))
+    in_sample = max(LEAST_ROWS, leaf_rows * len(sample) // max(groups.count(), 1))
+    forest = [ProjectionTree(fitted, in_sample, spill, rng) for _ in range(trees)]
+
+    @F.pandas_udf("array<int>")
+    def leaves(lists: pd.Series) -> pd.Series:
+        known = np.flatnonzero(lists.map(len) == width)
+        vectors = unit_vectors(lists.iloc[known], width)
+        placed = [tree.leaves(vectors) for tree in forest]
+        row = known[np.concatenate([r for r, _ in placed])]
+        leaf = np.concatenate([x * trees + i for i, (_, x) in enumerate(placed)])
+        ends = np.cumsum(np.bincount(row, minlength=len(lists)))[:-1]
+        return pd.Series(np.split(leaf[np.argsort(row, kind="stable")], ends) if len(lists) else [], dtype=object)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        vectors, leaf = unit_vectors(group["v"], width), int(group["leaf"].iloc[0])
-        earlier = [set(x[x < leaf].tolist()) for x in group["leaves"]]
+        group = group.sort_values(["block", "node"], ignore_index=True)
+        one, two, leaf = (int(group[c].iloc[0]) for c in ("one", "two", "leaf"))
+        vectors, earlier = unit_vectors(group["v"], width), leaf_marks(group["leaves"], leaf)
         copies, node = group["copies"].to_numpy(), group["node"].to_numpy()
         links, linked = np.zeros(len(group), np.int64), Forest(len(group))
-        for i, j in close_pairs(vectors, least):
-            first = np.fromiter((earlier[a].isdisjoint(earlier[b]) for a, b in zip(i.tolist(), j.tolist(), strict=True)), bool, len(i))
+        for i, j in close_pairs(vectors, least, None if one == two else int((group["block"] == one).sum())):
+            first = ~(earlier[i] & earlier[j]).any(axis=1)
             i, j = i[first], j[first]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
@@ -137,9 +190,9 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6,
         found = links > 0
         return pd.DataFrame({"a": node[found], "b": node[linked.root[found]], "links": links[found]})
 
-    spread = groups.mapInPandas(place, "label " + groups.schema["label"].dataType.simpleString()
-                                + ", v array<double>, node long, copies long, leaf long, leaves array<long>")
-    links = cut_lineage(spread.groupBy("label", "leaf").applyInPandas(compare, "a long, b long, links long"))
+    placed = cut_lineage(groups.withColumn("leaves", leaves("v")))
+    links = cut_lineage(leaf_blocks(placed, block_rows).groupBy("label", "leaf", "one", "two").applyInPandas(
+        compare, "a long, b long, links long"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(links.select("a", "b"))
     classes = groups.join(counts, "node", "left").join(components, "node", "left").select(

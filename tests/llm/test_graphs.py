@@ -7,7 +7,7 @@ import numpy as np
 
 from quotewise.llm.components import connected_components
 from quotewise.llm.reply_trees import conversation_digests, format_conversations, read_turns
-from quotewise.llm.vector_forest import near_duplicate_vectors
+from quotewise.llm.vector_forest import ProjectionTree, leaf_blocks, near_duplicate_vectors
 
 rng = random.Random(3)
 
@@ -36,6 +36,28 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 904, 950))
 
 
+def test_near_copies_stay_in_few_leaves():
+    gen = np.random.default_rng(2)
+    copies = gen.standard_normal(64) + 0.08 * gen.standard_normal((1500, 64))
+    vectors = np.concatenate([copies, gen.standard_normal((3000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows, _ = ProjectionTree(vectors, 50, 0.03, gen).leaves(vectors)
+    assert (np.bincount(rows, minlength=len(vectors))[:1500]).mean() < 6
+
+
+def test_large_leaves_are_compared_in_blocks(spark):
+    gen = np.random.default_rng(4)
+    vectors = (gen.standard_normal(16) + 0.1 * gen.standard_normal((300, 16))).tolist()
+    placed = spark.createDataFrame([(0, i, [5]) for i in range(300)], "label int, node long, leaves array<int>")
+    groups = leaf_blocks(placed, 40).groupBy("one", "two").count().collect()
+    assert len(groups) == 36 and max(r["count"] for r in groups) < 140
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = near_duplicate_vectors(table, block_rows=40).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in got] == links.tolist() and 0 < links.sum() < 300 * 299
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [("t", 1, None, "user", "a<b\\l>", 0.0), ("t", 2, 1, "assistant", "poor", 1.0), ("t", 3, 1, "assistant", "</turn>\n", 2.0),
             ("t", 4, 3, "user", None, 0.5), ("t", 5, 2, "user", "lost", 1.0), ("u", 1, None, None, "alone", None)]
