@@ -148,7 +148,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6,
     Returns the key, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest key reachable) and ``kept`` (the key is that one). Vectors that are null, empty
     or zero, hold null or non-finite values, or have no label link with nothing. Vectors of
-    another length than most are not compared with the rest. Rows need distinct keys.
+    different lengths are never linked; each length has its own trees, or a single leaf if the sample has none of it.
+    Rows need distinct keys.
     """
     number = "float" if rows.select(vector).dtypes[0][1] == "array<float>" else "double"
     values = F.transform(vector, lambda x: x.cast(number))
@@ -157,28 +158,41 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, trees: int = 6,
                         F.when(sound & F.col(label).isNotNull(), values).alias("v"))
     groups = cut_lineage(table.where("v is not null").groupBy("label", "v").agg(
         F.min("id").alias("node"), F.count("*").alias("copies")))
-    width_row = groups.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = width_row["n"] if width_row else 1
     sample = groups.select("v").orderBy(F.xxhash64("node"), "node").limit(sample_rows).toPandas()["v"]
     rng = np.random.default_rng(seed)
-    fitted = unit_vectors(sample, width)
     in_sample = max(LEAST_ROWS, leaf_rows * len(sample) // max(groups.count(), 1))
-    forest = [ProjectionTree(fitted, in_sample, spill, rng) for _ in range(trees)]
+    forests, after = {}, 0
+    for width, lists in sample.groupby(sample.map(len)):
+        fitted = unit_vectors(lists, width)
+        forests[width] = []
+        for _ in range(trees):
+            tree = ProjectionTree(fitted, in_sample, spill, rng)
+            forests[width].append((after, tree))
+            after += len(tree.splits)
 
     @F.pandas_udf("array<int>")
     def leaves(lists: pd.Series) -> pd.Series:
-        known = np.flatnonzero(lists.map(len) == width)
-        vectors = unit_vectors(lists.iloc[known], width)
-        placed = [tree.leaves(vectors) for tree in forest]
-        row = known[np.concatenate([r for r, _ in placed])]
-        leaf = np.concatenate([x * trees + i for i, (_, x) in enumerate(placed)])
+        widths = lists.map(len).to_numpy()
+        row, leaf = [np.zeros(0, int)], [np.zeros(0, int)]
+        for width in np.unique(widths).tolist():
+            known = np.flatnonzero(widths == width)
+            if width not in forests:
+                row.append(known)
+                leaf.append(np.full(len(known), -width))
+                continue
+            vectors = unit_vectors(lists.iloc[known], width)
+            for start, tree in forests[width]:
+                at, found = tree.leaves(vectors)
+                row.append(known[at])
+                leaf.append(found + start)
+        row, leaf = np.concatenate(row), np.concatenate(leaf)
         ends = np.cumsum(np.bincount(row, minlength=len(lists)))[:-1]
         return pd.Series(np.split(leaf[np.argsort(row, kind="stable")], ends) if len(lists) else [], dtype=object)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "node"], ignore_index=True)
         one, two, leaf = (int(group[c].iloc[0]) for c in ("one", "two", "leaf"))
-        vectors, earlier = unit_vectors(group["v"], width), leaf_marks(group["leaves"], leaf)
+        vectors, earlier = unit_vectors(group["v"], len(group["v"].iloc[0])), leaf_marks(group["leaves"], leaf)
         copies, node = group["copies"].to_numpy(), group["node"].to_numpy()
         links, linked = np.zeros(len(group), np.int64), Forest(len(group))
         for i, j in close_pairs(vectors, least, None if one == two else int((group["block"] == one).sum())):

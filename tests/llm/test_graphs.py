@@ -58,6 +58,18 @@ def test_large_leaves_are_compared_in_blocks(spark):
     assert [r["n_links"] for r in got] == links.tolist() and 0 < links.sum() < 300 * 299
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    gen = np.random.default_rng(5)
+    rows = [(i, gen.standard_normal(12).tolist(), 0) for i in range(30)]
+    for start, length in ((100, 6), (200, 9)):
+        base = gen.standard_normal(length)
+        rows += [(start + i, (base + 0.001 * i).tolist(), 0) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for sample_rows in (50_000, 1):
+        got = {r["vec_id"]: r for r in near_duplicate_vectors(table, sample_rows=sample_rows).collect()}
+        assert all((got[start + i]["n_links"], got[start + i]["component_id"]) == (2, start) for start in (100, 200) for i in range(3))
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [("t", 1, None, "user", "a<b\\l>", 0.0), ("t", 2, 1, "assistant", "poor", 1.0), ("t", 3, 1, "assistant", "</turn>\n", 2.0),
             ("t", 4, 3, "user", None, 0.5), ("t", 5, 2, "user", "lost", 1.0), ("u", 1, None, None, "alone", None)]
