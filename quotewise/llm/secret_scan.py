@@ -170,8 +170,9 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
     Adds ``secrets``, an array of ``kind``, ``start`` and ``end`` (characters, end
     exclusive) in order of place. Kinds ``assign``, ``access`` and ``hex`` come from
     fixed patterns. ``tagged`` ones are found by the random field, which learns
-    from the patterns' matches in at most ``training_rows`` texts, and touch no other.
-    With ``mask``, the text has every secret replaced by that string. A null text has an empty
+    from the patterns' matches in at most ``training_rows`` texts; they are whole words and
+    may reach beyond a pattern's match, but never lie within one.
+    With ``mask``, the text has every secret replaced by that string, overlapping ones by a single one. A null text has an empty
     list and stays null. Rows are scanned by themselves; an existing column ``secrets`` is replaced.
     """
     present = docs.where(F.col(text).isNotNull()).withColumn("_all", F.lit(0))
@@ -201,7 +202,7 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
                     if tagged:
                         places = [m.span() for m in WORD.finditer(t)]
                         extra = [(places[a][0], places[b][1], TAGGED) for a, b in tagged]
-                        spans += [s for s in extra if not any(s[0] < b and a < s[1] for a, b, _ in spans)]
+                        spans += [s for s in extra if not any(a <= s[0] and s[1] <= b for a, b, _ in spans)]
                         spans.sort(key=lambda s: (s[0], (*KINDS, TAGGED).index(s[2])))
                     found.append([{"kind": k, "start": a, "end": b} for a, b, k in spans])
             yield pd.Series(found, dtype=object)
@@ -211,8 +212,8 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
         return scanned
     cut = F.aggregate(
         "secrets", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(F.struct(
-            F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0))), F.lit(mask)).alias("done"),
+        lambda s, x: F.when(x["start"] < s["at"], F.struct(s["done"].alias("done"), F.greatest(s["at"], x["end"]).alias("at"))).otherwise(F.struct(
+            F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, x["start"] - s["at"]), F.lit(mask)).alias("done"),
             x["end"].alias("at"))),
         lambda s: F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
     return scanned.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text)))
