@@ -17,6 +17,8 @@ KEYWORD = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# Finds the texts with a match of any of them, in Spark's regular expressions.
+ANY_PATTERN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 KINDS = ("assign", "access", "hex")
 TAGGED = "tagged"
 WORD = re.compile(r"\S+")
@@ -170,13 +172,13 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
     Adds ``secrets``, an array of ``kind``, ``start`` and ``end`` (characters, end
     exclusive) in order of place. Kinds ``assign``, ``access`` and ``hex`` come from
     fixed patterns. ``tagged`` ones are found by the random field, which learns
-    from the patterns' matches in at most ``training_rows`` texts; they are whole words and
+    from the patterns' matches in at most ``training_rows`` texts, up to half of them with a match however rare those are; they are whole words and
     may reach beyond a pattern's match, but never lie within one.
     With ``mask``, the text has every secret replaced by that string, overlapping ones by a single one. A null text has an empty
     list and stays null. Rows are scanned by themselves; an existing column ``secrets`` is replaced.
     """
-    present = docs.where(F.col(text).isNotNull()).withColumn("_all", F.lit(0))
-    tagger = train_tagger(sorted(row[0] for row in sampled_rows(present, training_rows, key, "_all", [text])))
+    present = docs.where(F.col(text).isNotNull()).withColumn("_matched", F.col(text).rlike(ANY_PATTERN))
+    tagger = train_tagger(sorted(row[0] for row in sampled_rows(present, training_rows // 2, key, "_matched", [text])))
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
