@@ -77,12 +77,13 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     ``loss_spans``: start and length, in characters, of the texts of the role
     ``learn_from``.
 
-    Null roles and texts count as empty and null scores as zero. A message
+    Null roles and texts count as empty and null scores as zero. A null ``tree`` is a key like any other. A message
     whose parent does not exist starts a tree of its own within the tree's key.
     A conversation is one row of the result and must fit in memory.
     """
+    # A struct is never null itself, so joins also match the null key within.
     clean = cut_lineage(messages.select(
-        "tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+        F.struct(F.col("tree").alias("key")).alias("tree"), "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
     paths = best_paths(clean.select("tree", "node", "parent", "score"), branches)
     turns = (
@@ -97,7 +98,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     written = F.concat("head", "body", F.lit(TURN_END))
     return placed.groupBy("tree", "branch").agg(
         F.array_sort(F.collect_list(F.struct("place", written.alias("turn"), "span"))).alias("turns")).select(
-        "tree", "branch", F.array_join(F.col("turns.turn"), "").alias("formatted"),
+        F.col("tree.key").alias("tree"), "branch", F.array_join(F.col("turns.turn"), "").alias("formatted"),
         F.filter(F.col("turns.span"), lambda s: s.isNotNull()).alias("loss_spans"))
 
 

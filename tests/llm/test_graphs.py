@@ -84,3 +84,9 @@ def test_long_conversation_reads_back(spark):
     rows = [(1, i, "assistant" if i % 2 else "user", f"<{i}>\\") for i in range(150)]
     got = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     assert got["n_turns"] == 150 and got["loss_chars"] == sum(len(r[3]) for r in rows if r[1] % 2)
+
+
+def test_conversation_without_a_key_is_kept(spark):
+    rows = [(key, i, "user", f"turn {i}") for key in (None, 1) for i in range(3)]
+    got = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["conv_id"]: r["n_turns"] for r in got} == {None: 3, 1: 3}
