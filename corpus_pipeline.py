@@ -23,8 +23,8 @@ def with_new_size(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules; the rest stay as they are."""
-    return assess_quality(docs).where("kept").select(COLUMNS)
+    """Drop documents that fail the quality rules, and the failed lines of the rest."""
+    return with_new_size(assess_quality(docs, cleaned="text").where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
