@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import (
+    collocations,
     fingerprints,
     language_id,
     line_quality,
+    line_runs,
     piece_sampling,
     repeated_spans,
     secret_scan,
@@ -88,3 +90,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes or more that an earlier one has."""
     return repeated_spans.remove_repeats(documents(spark, folder), digest=True)
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines that three or more share stay in the last of them only."""
+    return line_runs.drop_shared_lines(documents(spark, folder)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.top_collocations(documents(spark, folder))
