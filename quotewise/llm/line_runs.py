@@ -33,7 +33,7 @@ class LineRuns:
     the line) and ``keeper`` (the largest id among them).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 3):
         self.spark = spark
         self.folder = folder
         self.runs_per_level = runs_per_level
@@ -42,22 +42,23 @@ class LineRuns:
         self.repeats: list[DataFrame] = []
         self.tables: list[str] = []
 
-    def _stored(self, lines: DataFrame) -> DataFrame:
+    def stored(self, lines: DataFrame, *parts: str) -> DataFrame:
         """Store lines in buckets, so that later merges need no shuffle."""
         name = f"line_run_{uuid.uuid4().hex}"
-        (lines.repartition(self.buckets, *LINE).write.bucketBy(self.buckets, *LINE).sortBy(*LINE)
-         .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        writer = lines.repartition(self.buckets, *LINE).write.bucketBy(self.buckets, *LINE).sortBy(*LINE)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.option("path", f"{self.folder}/{name}").saveAsTable(name)
         self.tables.append(name)
         return self.spark.table(name)
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Add a batch with one row for each line, and return the rows that no earlier batch had."""
-        batch = self._stored(lines)
-        fresh = batch
+        """Add a stored batch with one row for each line, and return the rows that no earlier batch had."""
+        fresh = lines
         for run in [run for level in self.levels for run in level]:
             fresh = fresh.join(run.select(*LINE).hint("merge"), LINE, "left_anti")
-        run = self._stored(fresh)
-        self.repeats.append(batch.join(run.select(*LINE).hint("merge"), LINE, "left_anti"))
+        run = self.stored(fresh)
+        self.repeats.append(lines.join(run.select(*LINE).hint("merge"), LINE, "left_anti"))
         self._place(run, 0)
         return run
 
@@ -66,7 +67,7 @@ class LineRuns:
             self.levels.append([])
         self.levels[level].append(run)
         if len(self.levels[level]) == self.runs_per_level:
-            merged = self._stored(reduce(DataFrame.unionByName, self.levels[level]))
+            merged = self.stored(reduce(DataFrame.unionByName, self.levels[level]))
             self.levels[level] = []
             self._place(merged, level + 1)
 
@@ -101,7 +102,7 @@ def without(lines: Column, dropped: Column) -> Column:
     return F.flatten(kept)
 
 
-def drop_shared_lines(documents: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 8) -> DataFrame:
+def drop_shared_lines(documents: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 6) -> DataFrame:
     """Drop lines that at least ``min_docs`` documents share from all but the one with the largest id.
 
     ``documents`` has an integer ``doc_id`` and ``text``. Lines are compared
@@ -124,9 +125,10 @@ def drop_shared_lines(documents: DataFrame, min_docs: int = 3, min_chars: int =
     lines = spark.read.schema("doc long, version long, place int, line_a long, line_b long, batch int").parquet(f"{folder}/lines")
 
     runs = LineRuns(spark, folder)
+    held = lines.select(*LINE, "doc", "batch").distinct().groupBy(*LINE, "batch")
+    arriving = runs.stored(held.agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper")), "batch")
     for number in range(len(cuts) + 1):
-        held = lines.where(F.col("batch") == number).select(*LINE, "doc").distinct()
-        runs.add(held.groupBy(*LINE).agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper")))
+        runs.add(arriving.where(F.col("batch") == number).drop("batch"))
     runs.shared(min_docs).write.parquet(f"{folder}/shared")
     runs.close()
 
