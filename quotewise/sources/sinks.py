@@ -8,7 +8,7 @@ overwrite what they read: each rewrite lands in a new version folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MESSAGE_COLUMNS = ["topic", "key", "value"]
@@ -59,3 +59,9 @@ def write_version(df: DataFrame, table_root: str, version: str, partition_by: li
 def with_event_date(df: DataFrame, ts_col: str = "ts", name: str = "event_date") -> DataFrame:
     """Add the UTC date of the event time, the partition column of stored ticks."""
     return df.withColumn(name, F.to_date(F.col(ts_col)))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder on the file system that its path names, if it is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from quotewise.operators import alerts
 from quotewise.schemas import ENVELOPE
-from quotewise.streaming.ingest import FAR_FUTURE, HOLD_SECONDS, ORDER, accepted_ticks
+from quotewise.streaming.ingest import HOLD_SECONDS, accepted_ticks
 from quotewise.streaming.state import VersionedTable, new_attempt, read_committed
 
 REQUEST_SCHEMA = T.StructType([
@@ -58,6 +58,8 @@ CLOCK_SCHEMA = T.StructType([
 # How far behind the horizon retained inputs reach: an undecided rule was
 # created within a rule's life, and a quote it can fire on within a quote's
 # validity before that.
+FAR_FUTURE = dt.datetime(9999, 12, 31)
+ORDER = ("ts", "partition", "offset")
 RULE_LIFE = dt.timedelta(seconds=alerts.RULE_TTL_SECONDS)
 QUOTE_LIFE = dt.timedelta(seconds=alerts.QUOTE_TTL_SECONDS)
 
