@@ -43,6 +43,12 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests that name a user and a symbol, with the symbol stripped and in upper case."""
+    named = requests.filter(F.col("user_id").isNotNull()).withColumn("symbol", F.upper(_strip(F.col("symbol"))))
+    return named.filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
+
+
 def register_alerts(requests: DataFrame, ttl: int = RULE_TTL_SECONDS,
                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The rule table: normalised symbol, ``alert:<symbol>:<user>`` key, validity.
@@ -53,11 +59,7 @@ def register_alerts(requests: DataFrame, ttl: int = RULE_TTL_SECONDS,
     found on haloed row blocks, so one busy (user, symbol) key does not land
     in a single task.
     """
-    symbol = F.upper(_strip(F.col("symbol")))
-    kept = requests.filter(F.col("user_id").isNotNull()).withColumn("symbol", symbol).filter(
-        F.col("symbol").isNotNull() & (F.col("symbol") != "")
-    )
-    keyed = kept.select(
+    keyed = valid_requests(requests).select(
         "alert_id",
         F.concat(F.lit("alert:"), F.col("symbol"), F.lit(":"), F.col("user_id")).alias("alert_key"),
         "user_id",

@@ -1,28 +1,23 @@
 """Continuous price alerts over a stream of rule requests and a stream of ticks.
 
-Both inputs arrive in one tagged stream. Each micro-batch adds its requests
-and accepted ticks to retained tables and then evaluates the replay operator
-(:func:`quotewise.operators.alerts.first_triggers`) up to a horizon that both
-inputs have passed: ticks are complete up to ``max broker time - hold`` and
-requests up to ``max created_at - hold``. A firing before that horizon can no
-longer change (no earlier tick or replacing request can still arrive), so it
-is recorded once, with its alert message for the rule's user, and the rule is
-never evaluated again. Retained tables only keep what an undecided rule can
-still need: a rule lives at most 24 hours and a quote at most 300 seconds.
+Both inputs meet in Spark's keyed state by symbol
+(:mod:`quotewise.streaming.alert_rules`), which fires rules on ticks alone. The file
+sink stores every firing once, with the message for the rule's user.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quotewise.operators import alerts
-from quotewise.schemas import ENVELOPE
-from quotewise.streaming.ingest import HOLD_SECONDS, accepted_ticks
-from quotewise.streaming.state import VersionedTable, new_attempt, read_committed
+from quotewise.sources.sinks import make_folder
+from quotewise.streaming.alert_rules import EVENT, FIRED_TYPES, AlertRules
+from quotewise.streaming.ingest import HOLD_SECONDS, IDLE_SECONDS, accepted_ticks, start_keyed
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("alert_id", T.LongType()),
@@ -32,134 +27,69 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("condition", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
 ])
-QUOTE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-])
-FIRED_SCHEMA = T.StructType([
-    T.StructField("alert_id", T.LongType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("condition", T.StringType()),
-    T.StructField("target_price", T.DoubleType()),
-    T.StructField("current_price", T.DoubleType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("triggered_at", T.TimestampType()),
-])
-CLOCK_SCHEMA = T.StructType([
-    T.StructField("max_broker_ts", T.TimestampType()),
-    T.StructField("max_created_at", T.TimestampType()),
-    T.StructField("horizon", T.TimestampType()),
-])
-# How far behind the horizon retained inputs reach: an undecided rule was
-# created within a rule's life, and a quote it can fire on within a quote's
-# validity before that.
-FAR_FUTURE = dt.datetime(9999, 12, 31)
-ORDER = ("ts", "partition", "offset")
-RULE_LIFE = dt.timedelta(seconds=alerts.RULE_TTL_SECONDS)
-QUOTE_LIFE = dt.timedelta(seconds=alerts.QUOTE_TTL_SECONDS)
-
-
-def tagged_inputs(ticks: DataFrame, requests: DataFrame) -> DataFrame:
-    """One stream of topic records and rule requests, tagged by ``kind``."""
-    tick_side = ticks.select(F.lit("tick").alias("kind"), *ENVELOPE.fieldNames())
-    request_side = requests.select(F.lit("request").alias("kind"), *REQUEST_SCHEMA.fieldNames())
-    return tick_side.unionByName(request_side, allowMissingColumns=True)
-
-
-class AlertMonitor:
-    """foreachBatch logic of the alert stream and its retained tables."""
-
-    def __init__(self, spark: SparkSession, root: str, hold_seconds: int = HOLD_SECONDS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.hold = dt.timedelta(seconds=hold_seconds)
-        self.requests = VersionedTable(spark, f"{self.root}/state/requests", REQUEST_SCHEMA)
-        self.quotes = VersionedTable(spark, f"{self.root}/state/quotes", QUOTE_SCHEMA)
-        self.clock = VersionedTable(spark, f"{self.root}/state/clock", CLOCK_SCHEMA)
-        self.fired_root = f"{self.root}/fired"
-        self.messages_root = f"{self.root}/messages"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch callback for the tagged stream of :func:`tagged_inputs`."""
-        batch = batch.persist()
-        try:
-            envelopes = batch.filter(F.col("kind") == "tick").select(*ENVELOPE.fieldNames())
-            broker = envelopes.agg(F.max("timestamp")).first()[0]
-            requests = batch.filter(F.col("kind") == "request").select(*REQUEST_SCHEMA.fieldNames())
-            checked = accepted_ticks(envelopes)
-            quotes = checked.filter(F.col("reject_reason").isNull() & ~F.col("late")).select(
-                "symbol", "ts", "partition", "offset", F.col("price").cast("double").alias("price"),
-            )
-            self._step(requests, quotes, broker, batch_id, final=False)
-        finally:
-            batch.unpersist()
-
-    def drain(self) -> None:
-        """Decide every remaining rule (end of a bounded replay)."""
-        versions = self.clock.versions()
-        empty_r = self.spark.createDataFrame([], REQUEST_SCHEMA)
-        empty_q = self.spark.createDataFrame([], QUOTE_SCHEMA)
-        self._step(empty_r, empty_q, None, (versions[-1] if versions else -1) + 1, final=True)
-
-    def fired(self, before_batch: int | None = None) -> DataFrame:
-        """Recorded firings, optionally only those of batches before ``before_batch``."""
-        return read_committed(self.spark, self.fired_root, FIRED_SCHEMA, before=before_batch)
-
-    def _step(self, requests: DataFrame, quotes: DataFrame, broker, batch_id: int, final: bool) -> None:
-        clock = self.clock.read_before(batch_id).first()
-        newest_request = requests.agg(F.max("created_at")).first()[0]
-        max_created = max([t for t in (clock and clock["max_created_at"], newest_request) if t is not None],
-                          default=None)
-        max_broker = max([t for t in (clock and clock["max_broker_ts"], broker) if t is not None], default=None)
-        previous = clock["horizon"] if clock else None
-        if final:
-            horizon = FAR_FUTURE
-        elif max_broker is None or max_created is None:
-            horizon = previous
-        else:
-            horizon = min(max_broker, max_created) - self.hold
-            horizon = max(horizon, previous) if previous else horizon
-
-        all_requests = self.requests.read_before(batch_id).unionByName(requests)
-        all_quotes = self.quotes.read_before(batch_id).unionByName(quotes)
-        if horizon is not None:
-            rules = alerts.register_alerts(all_requests)
-            open_rules = rules.join(self.fired(before_batch=batch_id).select("alert_id"), "alert_id", "left_anti")
-            triggers = alerts.first_triggers(
-                open_rules, all_quotes, quote_ref=("partition", "offset"), order=ORDER,
-                until=None if final else horizon,
-            )
-            if not final:
-                triggers = triggers.filter(F.col("triggered_at") < F.lit(horizon))
-            target = new_attempt(self.fired_root, batch_id, "batch_id")
-            triggers.select(*FIRED_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(target)
-            fired_now = self.spark.read.schema(FIRED_SCHEMA).parquet(target)
-            messages = fired_now.select(
-                F.lit("alert").alias("type"), "alert_id", "user_id", "symbol", "current_price", "target_price",
-                "condition", F.date_format("triggered_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-            )
-            messages.write.mode("errorifexists").partitionBy("user_id").json(
-                new_attempt(self.messages_root, batch_id, "batch_id"))
-            if horizon != FAR_FUTURE:
-                rules_from = horizon - RULE_LIFE
-                all_requests = all_requests.filter(F.col("created_at") >= F.lit(rules_from))
-                all_quotes = all_quotes.filter(F.col("ts") >= F.lit(rules_from - QUOTE_LIFE))
-        self.requests.write(all_requests, batch_id)
-        self.quotes.write(all_quotes, batch_id)
-        self.clock.write(
-            self.spark.createDataFrame([(max_broker, max_created, horizon)], CLOCK_SCHEMA).coalesce(1), batch_id
-        )
-
-
-def start_alert_stream(ticks: DataFrame, requests: DataFrame, root: str, checkpoint: str,
-                       trigger: dict) -> tuple:
-    """Run the alert monitor over the tagged stream; returns (query, monitor)."""
-    monitor = AlertMonitor(ticks.sparkSession, root)
-    writer = tagged_inputs(ticks, requests).writeStream.foreachBatch(monitor.process)
-    query = writer.option("checkpointLocation", checkpoint).queryName("alert_stream").trigger(**trigger).start()
-    return query, monitor
+FIRED_COLUMNS = ["alert_id", "user_id", "symbol", "condition", "target_price", "current_price", "partition", "offset", "triggered_at"]
+STORED_SCHEMA = ("alert_id long, user_id string, symbol string, condition string, target_price double, current_price double, "
+                 "partition int, offset long, triggered_at timestamp, message string")
+
+
+def symbol_events(ticks: DataFrame, requests: DataFrame, ends: DataFrame) -> DataFrame:
+    """Accepted ticks, valid requests and end marks as one stream of events, keyed by symbol."""
+    checked = accepted_ticks(ticks)
+    quotes = checked.filter(F.col("reject_reason").isNull() & ~F.col("late")).select(
+        "symbol", F.lit("tick").alias("kind"), F.unix_micros("ts").alias("at"), F.unix_micros("broker_ts").alias("clock"),
+        F.col("partition").cast("long").alias("partition"), "offset", F.col("price").cast("double").alias("price"))
+    rules = alerts.valid_requests(requests).select(
+        "symbol", F.lit("request").alias("kind"), F.unix_micros("created_at").alias("at"), "alert_id", "user_id", "condition", "target_price")
+    events = quotes.unionByName(rules, allowMissingColumns=True).unionByName(ends.select("symbol", F.lit("end").alias("kind")), allowMissingColumns=True)
+    return events.select("symbol", *(F.col(c).cast(t).alias(c) for c, t in EVENT.items()))
+
+
+def with_message(fired: DataFrame) -> DataFrame:
+    """Firings in their stored types, each with the JSON message for its user."""
+    typed = fired.withColumn("triggered_at", F.timestamp_micros("triggered_at")).withColumn("partition", F.col("partition").cast("int"))
+    message = F.to_json(F.struct(
+        F.lit("alert").alias("type"), "alert_id", "user_id", "symbol", "current_price", "target_price", "condition",
+        F.date_format("triggered_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")))
+    return typed.select(*FIRED_COLUMNS, message.alias("message"))
+
+
+@dataclass
+class AlertStream:
+    """The running alert query and what it has fired."""
+
+    spark: SparkSession
+    root: str
+    checkpoint: str
+    events: DataFrame
+    trigger: dict
+    hold_seconds: int = HOLD_SECONDS
+    idle_seconds: int = IDLE_SECONDS
+    query: StreamingQuery | None = None
+
+    def start(self) -> AlertStream:
+        fired = self.events.groupBy("symbol").transformWithStateInPandas(
+            AlertRules(self.hold_seconds, self.idle_seconds), FIRED_TYPES, "Append", "ProcessingTime")
+        writer = with_message(fired).writeStream.format("parquet").queryName("alert_stream").trigger(**self.trigger)
+        self.query = start_keyed(self.spark, writer, f"{self.root}/fired", self.checkpoint, self.trigger)
+        return self
+
+    def finish(self) -> None:
+        """After a bounded replay, mark the end of every symbol, so that its last events are decided as well."""
+        self.query.awaitTermination()
+        books = self.spark.read.format("statestore").option("stateVarName", "book").load(self.checkpoint)
+        books.where(F.size("value.at") > 0).select("key.symbol").write.mode("append").parquet(f"{self.root}/ends")
+        self.start().query.awaitTermination()
+
+    def fired(self) -> DataFrame:
+        """All firings so far; ``message`` is what the rule's user receives."""
+        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/fired")
+
+
+def start_alert_stream(ticks: DataFrame, requests: DataFrame, root: str, checkpoint: str, trigger: dict,
+                       hold_seconds: int = HOLD_SECONDS, idle_seconds: int = IDLE_SECONDS) -> AlertStream:
+    """Fire rules of ``requests`` on ``ticks`` and store them under ``<root>/fired``."""
+    spark = ticks.sparkSession
+    for name in ("fired", "ends"):
+        make_folder(spark, f"{root}/{name}")
+    ends = spark.readStream.schema("symbol string").parquet(f"{root}/ends")
+    return AlertStream(spark, root, checkpoint, symbol_events(ticks, requests, ends), trigger, hold_seconds, idle_seconds).start()
