@@ -25,7 +25,7 @@ from quotewise.session import cut_lineage
 
 #: Lower-cases A-Z and maps every character that ends a piece to a full stop, and tabs to spaces.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 COUNTED = "lang string, n_words int, phrase string, hash long, proposed boolean, count long"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,7 +148,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     is in the sample, whose choice changes the running time but never the result.
     """
     docs = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(sample_parts)) == 0)
+    # Rows are drawn one by one, as a sample by text would hold all copies of a text or none.
+    sample = docs.where(F.rand(seed=1) < 1 / sample_parts)
     # A phrase just frequent enough is expected min_count / sample_parts times; half of that rarely misses it.
     lowered = max(2, min_count // (2 * sample_parts))
     proposals: list[DataFrame] = []
