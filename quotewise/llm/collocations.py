@@ -4,18 +4,21 @@ Frequent phrases are found as Toivonen does. A sample of the documents, read
 with a lowered threshold, proposes phrases. One pass over all documents then
 counts the proposed phrases and their negative border exactly: every phrase that
 was not proposed although both phrases one word shorter were. Where a phrase of the
-border turns out frequent, longer ones may have been missed, so further passes
-count just those, until a pass finds no such phrase.
+border turns out frequent, longer ones may have been missed. Each of those contains
+such a phrase, so one more pass, over the phrases around them, closes the search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from quotewise.session import cut_lineage
 #: Lower-cases A-Z and maps every character that ends a piece to a full stop, and tabs to spaces.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 SLICE_CHARS = 2_000_000
-COUNTED = "lang string, n_words int, phrase string, hash long, proposed boolean, count long"
+COUNTED = "lang string, phrase string, count long"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,7 +50,7 @@ class PhraseFilter:
     @classmethod
     def of(cls, phrases: DataFrame) -> PhraseFilter:
         """Build the filter from the column ``hash``; only its bits come to the driver."""
-        wanted = max(2**16, min(cls.MAX_BITS, cls.BITS_PER_PHRASE * phrases.count()))
+        wanted = max(2**22, min(cls.MAX_BITS, cls.BITS_PER_PHRASE * phrases.count()))
         bits = 1 << (wanted - 1).bit_length()
         places = F.array(*[F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(bits - 1)) for s in cls.SHIFTS])
         filled = (phrases.select(F.explode(places).alias("place"))
@@ -65,67 +68,69 @@ class PhraseFilter:
         return found
 
 
-def has_any(filters: list[PhraseFilter], hashes: np.ndarray) -> np.ndarray:
-    found = np.zeros(len(hashes), bool)
-    for one in filters:
-        found |= one.has(hashes)
-    return found
-
-
 def word_hash(lang: str, word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang))
 
 
-def phrase_counts(lang: str, texts: list[str], filters: list[PhraseFilter], lengths: range) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of some texts whose parts, one word shorter, are all proposed.
+def longer_hash(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases followed by one more word."""
+    return (phrase * MULTIPLIER) ^ (phrase >> np.uint64(29)) ^ word
 
-    With several filters, phrases that the filters before the last already let
-    through are left out, as an earlier pass has counted them. The empty phrase
-    counts all words.
-    """
-    tokens = ".".join(texts).encode("utf-8", "replace").translate(PREPARED).replace(b".", b" . ").split()
-    numbers = WordIds()
-    ids, words = numbers.number(tokens)
-    if not len(ids):
-        return
-    hashes = np.fromiter((word_hash(lang, w) for w in words), np.uint64, len(words))
-    is_word = np.array([w != b"." for w in words])
-    before = filters[:-1]
-    # For the phrase of the present length that starts at each token: its number, hash, and whether it is proposed.
-    phrase, start_hash = ids, hashes[ids]
-    known = (has_any(filters, hashes) & is_word)[ids]
-    old = (has_any(before, hashes) & is_word)[ids]
-
-    def rows(n: int, text: list[str], found: np.ndarray, proposed: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "lang": pa.repeat(lang, len(text)), "n_words": pa.repeat(pa.scalar(n, pa.int32()), len(text)), "phrase": pa.array(text, pa.string()),
-            "hash": found.view(np.int64), "proposed": proposed, "count": count.astype(np.int64)})
 
+class Tokens:
+    """The words of some texts of a language in order, with a full stop after each piece."""
+
+    def __init__(self, lang: str, texts: list[str]):
+        self.lang = lang
+        self.all = ".".join(texts).encode("utf-8", "replace").translate(PREPARED).replace(b".", b" . ").split()
+        self.ids, self.words = WordIds().number(self.all)
+        self.hashes = np.fromiter((word_hash(lang, w) for w in self.words), np.uint64, len(self.words))
+        self.is_word = np.array([w != b"." for w in self.words], bool)
+
+    def phrases(self, starts: np.ndarray, n: int) -> list[str]:
+        return [b" ".join(self.all[i:i + n]).decode() for i in starts.tolist()]
+
+    def rows(self, phrases: list[str], count: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"lang": pa.repeat(self.lang, len(phrases)), "phrase": pa.array(phrases, pa.string()),
+                                           "count": pa.array(count, pa.int64())})
+
+
+def proposed_and_border(tokens: Tokens, proposed: PhraseFilter, lengths: range) -> Iterator[pa.RecordBatch]:
+    """Count the phrases whose parts, one word shorter, are both proposed. The empty phrase counts all words."""
+    ids, words = tokens.ids, len(tokens.words)
     if 1 in lengths:
-        count = np.bincount(ids, minlength=len(words))
-        kept = np.flatnonzero(is_word)
-        yield rows(0, [""], np.zeros(1, np.uint64), np.ones(1, bool), count[kept].sum(keepdims=True))
-        yield rows(1, [words[i].decode() for i in kept], hashes[kept], has_any(filters, hashes[kept]), count[kept])
+        count, kept = np.bincount(ids, minlength=words), np.flatnonzero(tokens.is_word)
+        yield tokens.rows(["", *(tokens.words[i].decode() for i in kept)], np.concatenate([[count[kept].sum()], count[kept]]))
+    # For the phrase of the present length that starts at each token: its number, its hash, and whether it is proposed.
+    phrase, hashes, known = ids, tokens.hashes[ids], (proposed.has(tokens.hashes) & tokens.is_word)[ids]
     for n in range(2, lengths.stop):
-        size = max(len(known) - 1, 0)
         counted = np.flatnonzero(known[:-1] & known[1:])
-        codes = phrase[counted] * len(words) + ids[counted + n - 1]
-        _, first, inverse, count = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+        _, first, inverse, count = np.unique(phrase[counted] * words + ids[counted + n - 1], return_index=True, return_inverse=True, return_counts=True)
         starts = counted[first]
-        found = (start_hash[starts] * MULTIPLIER) ^ (start_hash[starts] >> np.uint64(29)) ^ hashes[ids[starts + n - 1]]
-        proposed, was = has_any(filters, found), has_any(before, found)
+        found = longer_hash(hashes[starts], tokens.hashes[ids[starts + n - 1]])
         if n in lengths:
-            new = ~(old[starts] & old[starts + 1])
-            text = [b" ".join(tokens[i:i + n]).decode() for i in starts[new].tolist()]
-            yield rows(n, text, found[new], proposed[new], count[new])
-        phrase, start_hash = np.zeros(size, np.int64), np.zeros(size, np.uint64)
-        known, old = np.zeros(size, bool), np.zeros(size, bool)
-        phrase[counted], start_hash[counted] = inverse, found[inverse]
-        known[counted], old[counted] = proposed[inverse], was[inverse]
-
-
-def count_phrases(docs: DataFrame, filters: list[PhraseFilter], lengths: range, min_count: int) -> DataFrame:
-    """Phrases of all documents that occur ``min_count`` times, among those that the filters let through."""
+            yield tokens.rows(tokens.phrases(starts, n), count)
+        size = max(len(known) - 1, 0)
+        phrase, hashes, known = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, bool)
+        phrase[counted], hashes[counted], known[counted] = inverse, found[inverse], proposed.has(found)[inverse]
+
+
+def around_missed(tokens: Tokens, proposed: PhraseFilter, missed: PhraseFilter, max_words: int) -> Iterator[pa.RecordBatch]:
+    """Count the phrases that contain a missed one, but for those that :func:`proposed_and_border` counts."""
+    ids = tokens.ids
+    hashes, inside = tokens.hashes[ids], tokens.is_word[ids]
+    known, near = proposed.has(hashes) & inside, missed.has(hashes) & inside
+    for n in range(2, max_words + 1):
+        hashes = longer_hash(hashes[:-1], tokens.hashes[ids[n - 1:]])
+        inside = inside[:-1] & tokens.is_word[ids[n - 1:]]
+        counted, near = known[:-1] & known[1:], (near[:-1] | near[1:]) & inside
+        found = Counter(tokens.phrases(np.flatnonzero(near & ~counted), n))
+        yield tokens.rows(list(found), np.fromiter(found.values(), np.int64, len(found)))
+        known, near = counted & proposed.has(hashes), near | (missed.has(hashes) & inside)
+
+
+def count_phrases(docs: DataFrame, filters: list[PhraseFilter], min_count: int, counts: Callable[..., Iterator[pa.RecordBatch]], last: range | int) -> DataFrame:
+    """Sum what ``counts`` yields for all documents; phrases that occur ``min_count`` times stay, and the empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast([f.words for f in filters])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +139,29 @@ def count_phrases(docs: DataFrame, filters: list[PhraseFilter], lengths: range,
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
                 for start, end in text_slices(texts, SLICE_CHARS):
-                    yield from phrase_counts(lang, texts[start:end], tests, lengths)
+                    tokens = Tokens(lang, texts[start:end])
+                    if len(tokens.ids):
+                        yield from counts(tokens, *tests, last)
+
+    summed = docs.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words")
+    return cut_lineage(summed.where((F.col("count") >= min_count) | (F.col("phrase") == "")).select("lang", n_words, "phrase", "count"))
+
+
+def with_hashes(phrases: DataFrame) -> DataFrame:
+    """Add the hash by which filters know a phrase."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True):
+                first, *rest = (np.array([word_hash(lang, w)], np.uint64) for w in phrase.encode().split(b" "))
+                for word in rest:
+                    first = longer_hash(first, word)
+                found.append(first.view(np.int64)[0])
+            yield batch.append_column("hash", pa.array(found, pa.int64()))
 
-    return cut_lineage(docs.mapInArrow(count, COUNTED).groupBy("lang", "n_words", "phrase", "hash", "proposed")
-                       .agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("n_words") == 0)))
+    return phrases.mapInArrow(hashed, "lang string, n_words int, phrase string, count long, hash long")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5, sample_parts: int = 8) -> DataFrame:
@@ -152,18 +176,27 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     sample = docs.where(F.rand(seed=1) < 1 / sample_parts)
     # A phrase just frequent enough is expected min_count / sample_parts times; half of that rarely misses it.
     lowered = max(2, min_count // (2 * sample_parts))
-    proposals: list[DataFrame] = []
+    proposals, proposed = [], PhraseFilter(np.zeros(1024, np.uint64))
     for n in range(1, max_words):
-        filters = [PhraseFilter.of(reduce_union(proposals))] if proposals else [PhraseFilter(np.zeros(1024, np.uint64))]
-        proposals.append(count_phrases(sample, filters, range(n, n + 1), lowered).where("n_words > 0"))
-    filters = [PhraseFilter.of(reduce_union(proposals))]
-    found = [count_phrases(docs, filters, range(1, max_words + 1), min_count)]
-    missed = found[0].where(~F.col("proposed") & (F.col("n_words") < max_words))
-    while not missed.isEmpty():
-        filters.append(PhraseFilter.of(missed))
-        found.append(count_phrases(docs, filters, range(2, max_words + 1), min_count))
-        missed = found[-1].where(~F.col("proposed") & (F.col("n_words") < max_words))
-    return reduce_union(found).select("lang", "n_words", "phrase", "count")
+        proposals.append(with_hashes(count_phrases(sample, [proposed], lowered, proposed_and_border, range(n, n + 1)).where("n_words > 0")))
+        proposed = PhraseFilter.of(reduce_union(proposals))
+    found = count_phrases(docs, [proposed], min_count, proposed_and_border, range(1, max_words + 1))
+    shorter = with_hashes(found.where((F.col("n_words") > 0) & (F.col("n_words") < max_words)))
+    missed = cut_lineage(shorter.where(~proposed_column(proposed)("hash")))
+    if missed.isEmpty():
+        return found
+    return found.unionByName(count_phrases(docs, [proposed, PhraseFilter.of(missed)], min_count, around_missed, max_words).where("n_words > 0"))
+
+
+def proposed_column(proposed: PhraseFilter) -> Callable:
+    """A column function that tests hashes with a filter."""
+    shared = SparkContext.getOrCreate().broadcast(proposed.words)
+
+    @F.pandas_udf("boolean")
+    def test(hashes: pd.Series) -> pd.Series:
+        return pd.Series(PhraseFilter(shared.value).has(hashes.to_numpy().view(np.uint64)))
+
+    return test
 
 
 def reduce_union(frames: list[DataFrame]) -> DataFrame:
