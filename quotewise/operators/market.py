@@ -233,3 +233,16 @@ def market_cap_change(snapshot: DataFrame, listings: DataFrame) -> DataFrame:
         F.count(F.when(usable, F.lit(1))).alias("symbols_counted"),
         F.count(F.when(~usable, F.lit(1))).alias("symbols_missing"),
     )
+
+
+def symbol_bars(ticks: DataFrame, duration: str = BAR_DURATION) -> DataFrame:
+    """Open, high, low and close of each symbol's ticks in every minute that has any.
+
+    ``ticks`` has ``id``, ``symbol``, ``ts``, ``price`` and ``volume``. Ticks are ordered by (ts, id),
+    written as one number so that Spark aggregates by hash and sorts nothing.
+    """
+    place = F.expr("cast(unix_micros(ts) as decimal(18,0)) * cast('10000000000000000000' as decimal(20,0)) + cast(id as decimal(19,0))")
+    return ticks.withColumn("_place", place).groupBy("symbol", F.window("ts", duration).alias("w")).agg(
+        F.min_by("price", "_place").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "_place").alias("close"), F.sum("volume").alias("total_volume"), F.count("*").alias("ticks")).select(
+        "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "high", "low", "close", "total_volume", "ticks")

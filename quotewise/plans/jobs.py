@@ -102,6 +102,12 @@ def market_bars(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_bars(read_ticks(spark, folder))
 
 
+def symbol_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute open, high, low and close bars of every symbol, for price charts."""
+    configure(spark)
+    return market.symbol_bars(read_ticks(spark, folder))
+
+
 def latest_quotes(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Newest stored tick per symbol at ``as_of``."""
     configure(spark)
