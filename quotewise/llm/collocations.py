@@ -28,7 +28,7 @@ from quotewise.session import cut_lineage
 
 #: Lower-cases A-Z and maps every character that ends a piece to a full stop, and tabs to spaces.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 COUNTED = "lang string, phrase string, count long"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
