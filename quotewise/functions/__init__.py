@@ -7,8 +7,10 @@ from quotewise.functions.columns import (
     json_decimal,
     json_integer,
     mean_of,
+    tick_place,
     units,
     utf8,
 )
 
-__all__ = ["event_time", "exact_mean", "half_away", "json_decimal", "json_integer", "mean_of", "units", "utf8"]
+__all__ = ["event_time", "exact_mean", "half_away", "json_decimal", "json_integer", "mean_of", "tick_place", "units",
+           "utf8"]

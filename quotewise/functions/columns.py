@@ -89,3 +89,13 @@ def exact_mean(total_units: str, count: str, scale: int = 4, places: int = 6) ->
         f"CASE WHEN {count} > 0 THEN "
         f"CAST(sign({num}) * ((2 * abs({num}) + {den}) div (2 * {den})) AS DOUBLE) / {10 ** places}D END"
     )
+
+
+def tick_place(ts: str = "ts", tie: str = "id") -> Column:
+    """A tick's place in the order (time, id) as one number.
+
+    Spark can keep the largest or smallest of it in a hash aggregate, where a
+    struct of the two columns would make it sort every row first. A null id comes before id 0.
+    """
+    return F.expr(f"cast(unix_micros(`{ts}`) as decimal(18,0)) * cast('10000000000000000000' as decimal(20,0))"
+                  f" + cast(coalesce(`{tie}`, -1) as decimal(19,0))")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.functions import exact_mean, mean_of, units
+from quotewise.functions import exact_mean, mean_of, tick_place, units
 from quotewise.operators.ranking import top_k, with_position
 
 # A snapshot row expires this many seconds after its tick.
@@ -88,10 +88,19 @@ def newest_per_symbol(ticks: DataFrame, columns: list[str], tie: list[str]) -> D
     return newest.select("symbol", *[F.col(f"_q.{c}").alias(c) for c in columns if c != "symbol"])
 
 
+def latest_stored(ticks: DataFrame) -> DataFrame:
+    """The newest stored tick per symbol by (ts, id).
+
+    Ids are unique among stored ticks, so each column can be picked on its own.
+    That keeps the aggregate a hash aggregate, which sorts nothing.
+    """
+    newest = ticks.withColumn("_place", tick_place()).groupBy("symbol")
+    return newest.agg(*[F.max_by(c, "_place").alias(c) for c in QUOTE_COLUMNS if c != "symbol"])
+
+
 def latest_quotes(ticks: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Each symbol's newest tick with ``ts <= as_of`` (ties: higher id wins)."""
-    upto = ticks.filter(F.col("ts") <= ts_literal(as_of))
-    return newest_per_symbol(upto, QUOTE_COLUMNS, ["id"])
+    return latest_stored(ticks.filter(F.col("ts") <= ts_literal(as_of)))
 
 
 def fresh_quotes(ticks: DataFrame, as_of: dt.datetime | str, ttl: int = DEFAULT_TTL_SECONDS) -> DataFrame:
@@ -102,7 +111,7 @@ def fresh_quotes(ticks: DataFrame, as_of: dt.datetime | str, ttl: int = DEFAULT_
     aggregation and reaches the Parquet scan.
     """
     window = ticks.filter((F.col("ts") > seconds_before(as_of, ttl)) & (F.col("ts") <= ts_literal(as_of)))
-    return newest_per_symbol(window, QUOTE_COLUMNS, ["id"])
+    return latest_stored(window)
 
 
 def get_quote(ticks: DataFrame, symbol: str, as_of: dt.datetime | str, ttl: int = DEFAULT_TTL_SECONDS) -> DataFrame:
@@ -159,17 +168,20 @@ def market_summary(snapshot: DataFrame, as_of: dt.datetime | str, k: int = SUMMA
     """One summary row: count, rounded mean change, sentiment and three top-k lists.
 
     The mean treats a null change as 0; sentiment is ``bullish`` when the
-    unrounded mean is above 0. An empty snapshot gives no row. The top-k lists
+    unrounded mean is above 0. Changes are summed as decimals, so that ones which cancel
+    out give exactly 0. An empty snapshot gives no row. The top-k lists
     are distributed top-k scans, and the final one-row record is an aggregate
     over at most ``3k + 1`` rows.
     """
-    stats = snapshot.agg(
+    changes = snapshot.select(F.coalesce("change_percent", F.lit(0.0)).alias("_change"))
+    total = F.coalesce(F.try_sum(F.col("_change").cast("string").try_cast("decimal(28,10)")).cast("double"), F.sum("_change"))
+    stats = changes.agg(
         F.lit("stats").alias("_list"),
         F.lit(None).cast(
             "struct<rank:int,symbol:string,price:double,change_percent:double,volume:bigint>"
         ).alias("_entry"),
         F.count(F.lit(1)).alias("_count"),
-        F.avg(F.coalesce(F.col("change_percent"), F.lit(0.0))).alias("_mean"),
+        (total / F.count(F.lit(1))).alias("_mean"),
     )
     gainers = _ranked_list(snapshot, _board_order(), k, "gainers")
     losers = _ranked_list(
@@ -241,8 +253,7 @@ def symbol_bars(ticks: DataFrame, duration: str = BAR_DURATION) -> DataFrame:
     ``ticks`` has ``id``, ``symbol``, ``ts``, ``price`` and ``volume``. Ticks are ordered by (ts, id),
     written as one number so that Spark aggregates by hash and sorts nothing.
     """
-    place = F.expr("cast(unix_micros(ts) as decimal(18,0)) * cast('10000000000000000000' as decimal(20,0)) + cast(id as decimal(19,0))")
-    return ticks.withColumn("_place", place).groupBy("symbol", F.window("ts", duration).alias("w")).agg(
+    return ticks.withColumn("_place", tick_place()).groupBy("symbol", F.window("ts", duration).alias("w")).agg(
         F.min_by("price", "_place").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "_place").alias("close"), F.sum("volume").alias("total_volume"), F.count("*").alias("ticks")).select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "high", "low", "close", "total_volume", "ticks")

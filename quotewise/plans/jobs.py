@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.operators import alerts, history, indicators, market, portfolio, recursive, topic, vendor
+from quotewise.operators import alerts, backtest, history, indicators, market, portfolio, recursive, topic, vendor
 from quotewise.session import run_folder, use_utc
 from quotewise.sources import sinks
 from quotewise.sources.tables import read_table, read_ticks
@@ -208,8 +208,37 @@ def daily_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.parse_daily_bars(read_table(spark, folder, "vendor_responses"))
 
 
+def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5/20 moving-average signal over every symbol's daily bars, against simply holding it."""
+    configure(spark)
+    return backtest.moving_average_backtest(vendor.daily_series(read_table(spark, folder, "vendor_responses")))
+
+
 # --- history --------------------------------------------------------------
 
+def history_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose ticks were lost, and ticks outside the day's range of prices, by the vendor's daily bars."""
+    configure(spark)
+    return history.history_gaps(read_ticks(spark, folder), vendor.daily_series(read_table(spark, folder, "vendor_responses")))
+
+
+def history_deduplication(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the history again with each tick once, and return the kept rows.
+
+    They go to a new version folder under ``target`` (by default a fresh folder
+    below the checkpoint root), partitioned by event date, with the number of copies
+    removed beside each tick. Versions are named by the time of the run, so the newest one sorts last; the table that is read stays as it is.
+    """
+    configure(spark)
+    kept = history.distinct_ticks(read_table(spark, folder, "tick_history"))
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = sinks.write_version(sinks.with_event_date(kept, "timestamp"), f"{target or run_folder(spark, 'history')}/tick_history",
+                               version, partition_by=["event_date"])
+    return spark.read.schema(kept.schema).parquet(path).select(
+        "id", "symbol", "price", "volume", F.col("timestamp").alias("ts"), "change", "change_percent", "high", "low", "open",
+        "previous_close", "created_at", "copies_removed")
+
+
 def price_history(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL, as_of=None,
                   days: int = history.HISTORY_DAYS, limit: int = history.HISTORY_LIMIT) -> DataFrame:
     """A symbol's recent ticks, newest first, capped, with the count returned."""
@@ -236,6 +265,12 @@ def portfolio_valuation(spark: SparkSession, folder: str, as_of=None) -> DataFra
     return portfolio.portfolio_valuation(read_table(spark, folder, "portfolios"), quotes)
 
 
+def portfolio_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's holdings at every day's end: value, change from the day before and fall from the peak."""
+    configure(spark)
+    return portfolio.portfolio_performance(read_table(spark, folder, "portfolios"), read_ticks(spark, folder))
+
+
 # --- alerts ---------------------------------------------------------------
 
 def _rules(spark, folder):

@@ -35,6 +35,7 @@ def test_summary_of_seed_rows(spark):
 
 @pytest.mark.parametrize("changes,mean,sentiment", [
     ([1.0, -1.0], 0.0, "bearish"),
+    ([0.1, 0.2, -0.3], 0.0, "bearish"),
     ([0.004, None], 0.0, "bullish"),
 ])
 def test_sentiment_uses_unrounded_mean(spark, changes, mean, sentiment):
