@@ -115,18 +115,21 @@ def proposed_and_border(tokens: Tokens, proposed: PhraseFilter, lengths: range)
         phrase[counted], hashes[counted], known[counted] = inverse, found[inverse], proposed.has(found)[inverse]
 
 
-def around_missed(tokens: Tokens, proposed: PhraseFilter, missed: PhraseFilter, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases that contain a missed one, but for those that :func:`proposed_and_border` counts."""
+def around_missed(tokens: Tokens, proposed: PhraseFilter, missed: PhraseFilter, frequent: PhraseFilter, max_words: int) -> Iterator[pa.RecordBatch]:
+    """Count the phrases that contain a missed one, but for those that :func:`proposed_and_border` counts.
+
+    That function's counts are exact, so a phrase around one that turned out rare cannot be frequent and is left out.
+    """
     ids = tokens.ids
     hashes, inside = tokens.hashes[ids], tokens.is_word[ids]
-    known, near = proposed.has(hashes) & inside, missed.has(hashes) & inside
+    known, near, possible = (f.has(hashes) & inside for f in (proposed, missed, frequent))
     for n in range(2, max_words + 1):
         hashes = longer_hash(hashes[:-1], tokens.hashes[ids[n - 1:]])
-        inside = inside[:-1] & tokens.is_word[ids[n - 1:]]
-        counted, near = known[:-1] & known[1:], (near[:-1] | near[1:]) & inside
-        found = Counter(tokens.phrases(np.flatnonzero(near & ~counted), n))
+        counted, near = known[:-1] & known[1:], near[:-1] | near[1:]
+        possible = possible[:-1] & possible[1:] & (~counted | frequent.has(hashes))
+        found = Counter(tokens.phrases(np.flatnonzero(near & possible & ~counted), n))
         yield tokens.rows(list(found), np.fromiter(found.values(), np.int64, len(found)))
-        known, near = counted & proposed.has(hashes), near | (missed.has(hashes) & inside)
+        known, near = counted & proposed.has(hashes), near | missed.has(hashes)
 
 
 def count_phrases(docs: DataFrame, filters: list[PhraseFilter], min_count: int, counts: Callable[..., Iterator[pa.RecordBatch]], last: range | int) -> DataFrame:
@@ -181,11 +184,12 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
         proposals.append(with_hashes(count_phrases(sample, [proposed], lowered, proposed_and_border, range(n, n + 1)).where("n_words > 0")))
         proposed = PhraseFilter.of(reduce_union(proposals))
     found = count_phrases(docs, [proposed], min_count, proposed_and_border, range(1, max_words + 1))
-    shorter = with_hashes(found.where((F.col("n_words") > 0) & (F.col("n_words") < max_words)))
+    shorter = cut_lineage(with_hashes(found.where((F.col("n_words") > 0) & (F.col("n_words") < max_words))))
     missed = cut_lineage(shorter.where(~proposed_column(proposed)("hash")))
     if missed.isEmpty():
         return found
-    return found.unionByName(count_phrases(docs, [proposed, PhraseFilter.of(missed)], min_count, around_missed, max_words).where("n_words > 0"))
+    filters = [proposed, PhraseFilter.of(missed), PhraseFilter.of(shorter)]
+    return found.unionByName(count_phrases(docs, filters, min_count, around_missed, max_words).where("n_words > 0"))
 
 
 def proposed_column(proposed: PhraseFilter) -> Callable:
