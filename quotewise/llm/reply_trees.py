@@ -23,22 +23,24 @@ def unescaped(text: Column) -> Column:
     return text
 
 
-def ancestor_tables(nodes: DataFrame) -> list[DataFrame]:
+def ancestor_tables(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Tables that lead from every message to its 1st, 2nd, 4th, 8th ... ancestor, with the score up to there.
 
     Each table is the last one joined to itself, so even a chain of a million
-    replies needs twenty joins.
+    replies needs twenty joins. A message with an ancestor further up than its tree has messages
+    hangs on a circle of replies; these messages are returned beside the tables.
     """
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     step = cut_lineage(nodes.where("parent is not null").join(
         nodes.select("tree", F.col("node").alias("parent")), ["tree", "parent"])
         .select("tree", "node", F.col("parent").alias("up"), "score"))
     tables = []
-    while not step.isEmpty():
+    while 2**len(tables) <= largest and not step.isEmpty():
         tables.append(step)
         on = step.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
         step = cut_lineage(step.join(on, ["tree", "up"]).select(
             "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")))
-    return tables
+    return tables, step.select("tree", "node")
 
 
 def best_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
@@ -47,7 +49,8 @@ def best_paths(nodes: DataFrame, branches: int = 1) -> DataFrame:
     A path's score is the sum of its messages' scores; of equal paths the one
     with the smallest leaf wins. ``back`` counts the steps from the leaf.
     """
-    tables = ancestor_tables(nodes)
+    tables, circular = ancestor_tables(nodes)
+    nodes = nodes.join(circular, ["tree", "node"], "left_anti")
     parents = nodes.select("tree", F.col("parent").alias("node")).where("node is not null")
     leaves = nodes.select("tree", "node").join(parents, ["tree", "node"], "left_anti")
     scored = leaves.select("tree", "node", F.col("node").alias("at"), F.lit(0.0).alias("total"))
@@ -79,6 +82,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
 
     Null roles and texts count as empty and null scores as zero. A null ``tree`` is a key like any other. A message
     whose parent does not exist starts a tree of its own within the tree's key.
+    Messages that answer each other in a circle have no root; they and the replies to them are left out.
     A conversation is one row of the result and must fit in memory.
     """
     # A struct is never null itself, so joins also match the null key within.

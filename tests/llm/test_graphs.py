@@ -90,3 +90,12 @@ def test_conversation_without_a_key_is_kept(spark):
     rows = [(key, i, "user", f"turn {i}") for key in (None, 1) for i in range(3)]
     got = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r["conv_id"]: r["n_turns"] for r in got} == {None: 3, 1: 3}
+
+
+def test_replies_in_a_circle_are_left_out(spark):
+    # Made-up messages: 2 and 3 answer each other, and 4 answers 3.
+    rows = [("a", 1, None), ("a", 2, 3), ("a", 3, 2), ("a", 4, 3), ("a", 5, 1), ("b", 1, 1)]
+    messages = spark.createDataFrame([(*r, "user", str(r[1]), 1.0) for r in rows],
+                                     "tree string, node long, parent long, role string, text string, score double")
+    got = format_conversations(messages, branches=9).collect()
+    assert [(r["tree"], r["formatted"]) for r in got] == [("a", "<user>1</turn>\n<user>5</turn>\n")]
