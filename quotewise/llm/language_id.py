@@ -114,7 +114,12 @@ class LanguageModels:
 
 
 def text_words(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    """Runs of letters in lower case. The pattern also takes signs such as a half or a raised two, which are no letters."""
+    small = text.lower()
+    words = LETTERS.findall(small)
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in small).split()
 
 
 def train_models(rows: list[tuple[str, str]], reject: float = 0.01) -> LanguageModels | None:
