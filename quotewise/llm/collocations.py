@@ -177,8 +177,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     docs = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # Rows are drawn one by one, as a sample by text would hold all copies of a text or none.
     sample = docs.where(F.rand(seed=1) < 1 / sample_parts)
-    # A phrase just frequent enough is expected min_count / sample_parts times; half of that rarely misses it.
-    lowered = max(2, min_count // (2 * sample_parts))
+    # A phrase just frequent enough is expected min_count / sample_parts times. Three quarters of that miss few, which
+    # the last pass finds at little cost; a lower threshold would send many more rare phrases through the full pass.
+    lowered = max(2, 3 * min_count // (4 * sample_parts))
     proposals, proposed = [], PhraseFilter(np.zeros(1024, np.uint64))
     for n in range(1, max_words):
         proposals.append(with_hashes(count_phrases(sample, [proposed], lowered, proposed_and_border, range(n, n + 1)).where("n_words > 0")))
