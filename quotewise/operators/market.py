@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions import exact_mean, mean_of, tick_place, units
 from quotewise.operators.ranking import top_k, with_position
+from quotewise.session import cut_lineage
 
 # A snapshot row expires this many seconds after its tick.
 DEFAULT_TTL_SECONDS = 300
@@ -257,3 +258,39 @@ def symbol_bars(ticks: DataFrame, duration: str = BAR_DURATION) -> DataFrame:
         F.min_by("price", "_place").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "_place").alias("close"), F.sum("volume").alias("total_volume"), F.count("*").alias("ticks")).select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "high", "low", "close", "total_volume", "ticks")
+
+
+def market_cap_history(ticks: DataFrame, listings: DataFrame) -> DataFrame:
+    """The whole market's capitalisation at the end of every minute with a tick of a listed symbol.
+
+    A symbol is worth its shares outstanding times its newest price, however old. ``price_effect`` is the part of the
+    change since the row before that comes from symbols with a worth there; the rest comes from symbols priced for
+    the first time. Only minutes in which a symbol traded are kept for it: their moves add up to the level, in
+    decimals, day by day, so that no task holds the whole history.
+    """
+    shares = listings.where(F.col("shares_outstanding").isNotNull()).select(
+        "symbol", F.col("shares_outstanding").cast("decimal(20,0)").alias("_shares"))
+    ends = (ticks.groupBy("symbol", F.date_trunc("minute", "ts").alias("window_start"))
+            .agg(F.max_by("price", tick_place()).cast("decimal(10,4)").alias("_price")).join(shares, "symbol"))
+    before = F.lag("_price").over(Window.partitionBy("symbol").orderBy("window_start"))
+    moves = ends.withColumn("_before", before)
+
+    def total(worth: Column) -> Column:
+        return F.coalesce(F.sum(worth), F.lit(0)).cast("decimal(38,4)")
+
+    minutes = cut_lineage(moves.groupBy("window_start").agg(
+        total(F.col("_shares") * (F.col("_price") - F.col("_before"))).alias("price_effect"),
+        total(F.when(F.col("_before").isNull(), F.col("_shares") * F.col("_price"))).alias("_new"),
+        F.count(F.when(F.col("_before").isNull(), 1)).alias("_symbols"),
+    ).withColumns({"_change": F.col("price_effect") + F.col("_new"), "_day": F.to_date("window_start")}))
+    # One row a day, whatever the number of ticks.
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.groupBy("_day").agg(F.sum("_change").alias("_change"), F.sum("_symbols").alias("_symbols")).select(
+        "_day", F.sum("_change").over(earlier).alias("_cap_before"), F.sum("_symbols").over(earlier).alias("_symbols_before"))
+    so_far = Window.partitionBy("_day").orderBy("window_start")
+    first = F.col("_cap_before").isNull() & (F.row_number().over(so_far) == 1)
+    return minutes.join(days, "_day").select(
+        "window_start",
+        (F.coalesce("_cap_before", F.lit(0)) + F.sum("_change").over(so_far)).cast("decimal(38,4)").alias("market_cap"),
+        (F.coalesce("_symbols_before", F.lit(0)) + F.sum("_symbols").over(so_far)).alias("symbols_priced"),
+        F.when(~first, F.col("price_effect")).alias("price_effect"))

@@ -1,20 +1,28 @@
-"""Portfolios valued at the latest prices, and day by day over the stored history."""
+"""Watch lists, and portfolios valued at the latest prices, and day by day over the stored history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions import tick_place
+from quotewise.operators.market import DEFAULT_TTL_SECONDS, seconds_before, ts_literal
 from quotewise.session import cut_lineage
 
 
+def clean_symbol(symbol: Column) -> Column:
+    """A symbol as users type it, without white space around it and in upper case."""
+    return F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
+
+
 def position_rows(portfolios: DataFrame) -> DataFrame:
     """One row per position, its symbol trimmed and upper-cased; a user without any gets one row with null ``_pos``."""
     return portfolios.select("user_id", F.posexplode_outer("positions").alias("_pos", "_p")).select(
         "user_id",
         "_pos",
-        F.upper(F.regexp_replace(F.col("_p.symbol"), r"^\s+|\s+$", "")).alias("_sym"),
+        clean_symbol(F.col("_p.symbol")).alias("_sym"),
         F.col("_p.quantity").alias("quantity"),
         F.col("_p.unit_cost").alias("unit_cost"),
     )
@@ -86,3 +94,27 @@ def portfolio_performance(portfolios: DataFrame, ticks: DataFrame) -> DataFrame:
         F.when(F.col("_place") > 1, F.col("_change")).cast("decimal(38,4)").alias("day_change"),
         (F.max("market_value").over(so_far) - F.col("market_value")).cast("decimal(38,4)").alias("drawdown"),
         (F.col("_all") - F.col("_priced")).alias("unpriced_positions"))
+
+
+def watchlist_updates(portfolios: DataFrame, quotes: DataFrame, as_of: dt.datetime | str,
+                      ttl: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """One row per user and symbol on the user's watch list: its latest quote and the quantity held.
+
+    Symbols are cleaned as in :func:`clean_symbol`; blank ones are dropped and repeats count once. ``status`` is
+    ``live``, ``stale`` when the quote is ``ttl`` seconds old or older, or ``unknown`` without one. Watched symbols and
+    positions meet in one aggregation by user and symbol, so a user's long lists are never compared with each other.
+    """
+    entry = "array<struct<symbol:string,watched:boolean,quantity:bigint>>"
+    watched = F.transform("symbols", lambda s: F.struct(
+        s.alias("symbol"), F.lit(True).alias("watched"), F.lit(0).cast("long").alias("quantity")))
+    held = F.transform("positions", lambda p: F.struct(
+        p["symbol"].alias("symbol"), F.lit(False).alias("watched"), F.coalesce(p["quantity"], F.lit(0)).alias("quantity")))
+    empty = F.array().cast(entry)
+    entries = portfolios.select("user_id", F.inline(F.concat(
+        F.coalesce(watched.cast(entry), empty), F.coalesce(held.cast(entry), empty))))
+    wanted = (entries.withColumn("symbol", clean_symbol(F.col("symbol"))).where("symbol != ''").groupBy("user_id", "symbol")
+              .agg(F.bool_or("watched").alias("_watched"), F.try_sum("quantity").alias("quantity")).where("_watched"))
+    status = (F.when(F.col("ts").isNull(), "unknown").when(F.col("ts") > seconds_before(as_of, ttl), "live").otherwise("stale"))
+    return wanted.join(quotes, "symbol", "left").select(
+        "user_id", "symbol", status.alias("status"), "price", "change", "change_percent", "volume", "ts", "quantity",
+        ts_literal(as_of).alias("sent_at"))

@@ -167,6 +167,12 @@ def market_cap_change(spark: SparkSession, folder: str, as_of=None, ttl: int = S
     return market.market_cap_change(snapshot, read_table(spark, folder, "listings"))
 
 
+def market_cap_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole market's capitalisation at every minute's end, and the part of each change that prices caused."""
+    configure(spark)
+    return market.market_cap_history(read_ticks(spark, folder), read_table(spark, folder, "listings"))
+
+
 # --- topic records --------------------------------------------------------
 
 def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +237,8 @@ def history_deduplication(spark: SparkSession, folder: str, target: str | None =
     """
     configure(spark)
     kept = history.distinct_ticks(read_table(spark, folder, "tick_history"))
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = sinks.write_version(sinks.with_event_date(kept, "timestamp"), f"{target or run_folder(spark, 'history')}/tick_history",
-                               version, partition_by=["event_date"])
+                               sinks.version_name(), partition_by=["event_date"])
     return spark.read.schema(kept.schema).parquet(path).select(
         "id", "symbol", "price", "volume", F.col("timestamp").alias("ts"), "change", "change_percent", "high", "low", "open",
         "previous_close", "created_at", "copies_removed")
@@ -271,6 +276,14 @@ def portfolio_performance(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.portfolio_performance(read_table(spark, folder, "portfolios"), read_ticks(spark, folder))
 
 
+def watchlist_updates(spark: SparkSession, folder: str, as_of=None, ttl: int = SNAPSHOT_TTL_SECONDS) -> DataFrame:
+    """The latest quote of every symbol on each user's watch list, with what the user holds of it."""
+    configure(spark)
+    as_of = _as_of(spark, folder, as_of)
+    quotes = market.latest_quotes(read_ticks(spark, folder), as_of)
+    return portfolio.watchlist_updates(read_table(spark, folder, "portfolios"), quotes, as_of, ttl)
+
+
 # --- alerts ---------------------------------------------------------------
 
 def _rules(spark, folder):
@@ -351,7 +364,7 @@ def history_retention_cleanup(spark: SparkSession, folder: str, as_of=None, targ
     configure(spark)
     as_of = _as_of(spark, folder, as_of)
     root = target or run_folder(spark, "retention")
-    version = as_of.strftime("%Y%m%dT%H%M%S") if hasattr(as_of, "strftime") else str(as_of)
+    version = sinks.version_name(as_of)
 
     stored = read_table(spark, folder, "tick_history")
     kept_ticks = history.retain_ticks(stored, as_of, history.TICK_RETENTION_DAYS, ts_col="timestamp")
@@ -372,10 +385,3 @@ def history_retention_cleanup(spark: SparkSession, folder: str, as_of=None, targ
         .unionByName(_count_row(spark.read.parquet(bars_path), "market_bars", bars))
         .unionByName(_count_row(spark.read.parquet(alerts_path), "price_alerts", current))
     )
-
-
-def refresh_market_stats(spark: SparkSession, folder: str, target: str, as_of=None) -> str:
-    """Recompute the latest-market statistics and store them as a new version."""
-    stats = market_stats_refresh(spark, folder, as_of)
-    version = stats.select(F.date_format("calculated_at", "yyyyMMdd'T'HHmmss")).first()[0]
-    return sinks.write_version(stats.coalesce(1), target, version)

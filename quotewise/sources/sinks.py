@@ -8,30 +8,34 @@ overwrite what they read: each rewrite lands in a new version folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MESSAGE_COLUMNS = ["topic", "key", "value"]
+MESSAGE_COLUMNS = ["key", "value"]
 
 
-def write_messages(messages: DataFrame, target: str, fmt: str = "parquet",
+def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None, order: list[str] | None = None) -> None:
-    """Publish ``topic, key, value`` rows.
+    """Publish ``key, value`` rows to ``topic``.
 
     With ``fmt="kafka"`` the rows go to the brokers named in ``options``
     (``kafka.bootstrap.servers``). Otherwise they are appended under
-    ``target`` as Parquet, partitioned by topic. ``order`` keeps each key's
-    messages in that order: rows are hash-partitioned by key and sorted within
-    partitions, as a keyed topic partition would hold them.
+    ``target`` as Parquet, in the topic's own partition folder. ``order`` keeps each key's
+    messages in that order. For Kafka, one task sends a key's messages, as one
+    topic partition takes them. Files are cut by key and order instead, so that
+    a hot key spreads over many, and reading them by name gives the order.
     """
-    out = messages.select(*MESSAGE_COLUMNS, *(order or []))
     if order:
-        out = out.repartition("key").sortWithinPartitions("key", *order)
-    out = out.select(*MESSAGE_COLUMNS)
+        spread = messages.repartition("key") if fmt == "kafka" else messages.repartitionByRange("key", *order)
+        messages = spread.sortWithinPartitions("key", *order)
+    out = messages.select(*MESSAGE_COLUMNS)
     if fmt == "kafka":
-        out.write.format("kafka").options(**(options or {})).save()
+        out.write.format("kafka").options(**(options or {})).option("topic", topic).save()
         return
-    out.write.mode("append").partitionBy("topic").parquet(target)
+    # Writing with partitionBy would sort by topic and lose the order within it.
+    out.write.mode("append").parquet(f"{target}/topic={topic}")
 
 
 def write_quarantine(rejected: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
@@ -42,6 +46,12 @@ def write_quarantine(rejected: DataFrame, target: str, partition_by: list[str] |
     writer.parquet(target)
 
 
+def version_name(as_of: dt.datetime | str | None = None) -> str:
+    """A version named by ``as_of``, if given, and the time of the run, so that a rerun adds one and the newest sorts last."""
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return run if as_of is None else f"{dt.datetime.fromisoformat(str(as_of)):%Y%m%dT%H%M%S}-{run}"
+
+
 def write_version(df: DataFrame, table_root: str, version: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version folder of a table and return its path.
 

@@ -17,7 +17,13 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    con.execute(f"CREATE TEMP TABLE result AS {sql}")
+    rows = con.execute("FROM result").df()
+    # Data frames hold decimals as doubles; long ones would lose their last digits.
+    for name, kind, *_ in con.execute("DESCRIBE result").fetchall():
+        if kind.startswith("DECIMAL"):
+            rows[name] = pd.Series([v for (v,) in con.execute(f'SELECT "{name}" FROM result').fetchall()], dtype=object)
+    return rows
 
 
 def _norm(value):
