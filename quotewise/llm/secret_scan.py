@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewise.llm.invented_secrets import invented_secret, look_alike, plain_word
 from quotewise.llm.samples import sampled_rows
 from quotewise.llm.words import WordIds, text_slices
 
@@ -25,7 +27,13 @@ WORD = re.compile(r"\S+")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-SHAPES = 16
+SHAPES = 22
+CUE = re.compile(r"bearer|authorization|credential|private|passphrase|pwd|login", re.I | re.A)
+MAIL = re.compile(r"[^@/:]+@[\w-]+(\.[\w-]+)+")
+LOGIN_LINK = re.compile(r"://[^/@:]+:[^/@]+@")
+SMALL_RUN = re.compile(r"[a-z]{5}")
+# Runs of plain words with invented examples in them that are added to those of the sampled texts.
+INVENTED_RUNS = 2000
 KEPT_WORDS = 500_000
 
 
@@ -49,9 +57,13 @@ def shape(word: str) -> list[float]:
     letters = sum(c.isalpha() for c in bare)
     kinds = (digits > 0) + any(c.isupper() for c in bare[1:]) + any(c.islower() for c in bare)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(bare, bare[1:], strict=False))
+    switches = changes + sum(a.islower() != b.islower() for a, b in zip(bare, bare[1:], strict=False))
+    login = LOGIN_LINK.search(bare) is not None
     return [1.0, len(bare) >= 8, len(bare) >= 16, len(bare) >= 24, digits >= 3, digits > 0 and letters > 0, kinds >= 2,
             kinds == 3, changes >= 4, changes >= 8, letters == len(bare) > 0, word in ("=", ":", ":=", "=>"),
-            KEYWORD.search(word) is not None, "=" in word[:-1] or ":" in word[:-1], word[:1] in "\"'`", "/" in word or "@" in word]
+            KEYWORD.search(word) is not None, "=" in word[:-1] or ":" in word[:-1], word[:1] in "\"'`", "/" in word or "@" in word,
+            len(bare) >= 10 and 3 * switches >= len(bare), SMALL_RUN.search(bare) is not None, MAIL.match(bare) is not None,
+            login, not login and ("://" in bare or bare.startswith("www.")), CUE.search(word) is not None]
 
 
 def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -136,32 +148,64 @@ class SecretTagger:
         return spans
 
 
+def bare_span(text: str, start: int, end: int) -> tuple[int, int, str]:
+    """A tagged span without the quotes, brackets and commas around it."""
+    words = text[start:end]
+    return start + len(words) - len(words.lstrip("\"'`([{<")), start + len(words.rstrip("\"'`,;.)]}>")), TAGGED
+
+
 def file_features(text: str, n_words: int) -> list[float]:
     marks = text.count("=") + text.count("{") + text.count(";")
     return [float(marks > 0), float(20 * marks > n_words)]
 
 
-def train_tagger(texts: list[str], window: int = 12) -> SecretTagger:
-    """Learn from what the fixed patterns find: runs of words around their matches, and as many runs elsewhere."""
-    shapes, files, tags = [], [], []
+def invented_run(rng: Random, words: list[str], window: int) -> tuple[list[str], list[int]]:
+    """A run of the given words with an invented secret, a look-alike or both put into it, and its tags."""
+    run, tags = words[:window], [OUTSIDE] * window
+    for _ in range(rng.randint(0, 2)):
+        run[rng.randrange(window)] = look_alike(rng)
+    if rng.random() < 0.6:
+        phrase, before = invented_secret(rng)
+        at = rng.randint(0, window - len(phrase))
+        run[at:at + len(phrase)] = phrase
+        tags[at + before] = BEGIN
+    return run, tags
+
+
+def train_tagger(texts: list[str], window: int = 12, seed: int = 42) -> SecretTagger:
+    """Learn from invented secrets of kinds that the fixed patterns miss, and from what those find in the texts.
+
+    The texts give runs of words around the patterns' matches, and
+    surroundings for invented secrets and look-alikes; further ones stand among plain made-up words.
+    """
+    rng, shapes, files, tags = Random(seed), [], [], []
+
+    def add(run: list[str], labels: list[int], file: list[float]) -> None:
+        shapes.append([shape(w) for w in run])
+        tags.append(labels)
+        files.append(file)
+
     for text in texts:
         words = [(m.start(), m.end(), m[0]) for m in WORD.finditer(text)]
-        spans = pattern_spans(text)
+        if len(words) < window:
+            continue
         label = [OUTSIDE] * len(words)
-        for start, end, _ in spans:
+        for start, end, _ in pattern_spans(text):
             inside = [i for i, (a, b, _) in enumerate(words) if a < end and b > start]
             for i in inside:
                 label[i] = INSIDE if i > inside[0] or label[i] == INSIDE else BEGIN
-        chosen = {max(0, min(i - window // 2, len(words) - window)) for i, x in enumerate(label) if x == BEGIN} | {0}
-        for first in sorted(chosen) if len(words) >= window else []:
-            shapes.append([shape(w) for _, _, w in words[first:first + window]])
-            tags.append(label[first:first + window])
-            files.append(file_features(text, len(words)))
+        file = file_features(text, len(words))
+        chosen = {max(0, min(i - window // 2, len(words) - window)) for i, x in enumerate(label) if x == BEGIN}
+        for first in sorted(chosen):
+            add([w for _, _, w in words[first:first + window]], label[first:first + window], file)
+        first = rng.randint(0, len(words) - window)
+        if not any(label[first:first + window]):
+            add(*invented_run(rng, [w for _, _, w in words[first:first + window]], window), file)
+    for _ in range(INVENTED_RUNS):
+        run, labels = invented_run(rng, [plain_word(rng) for _ in range(window)], window)
+        add(run, labels, [float(rng.random() < 0.3), float(rng.random() < 0.1)])
     tagger = SecretTagger()
-    tagger.own[0, OUTSIDE] = 20.0
-    if any(BEGIN in t for t in tags):
-        tagger.own[0, OUTSIDE] = 0.0
-        tagger.fit(np.array(shapes, float), np.array(files), np.array(tags))
+    tagger.fit(np.array(shapes, float), np.array(files), np.array(tags))
     return tagger
 
 
@@ -171,8 +215,8 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
 
     Adds ``secrets``, an array of ``kind``, ``start`` and ``end`` (characters, end
     exclusive) in order of place. Kinds ``assign``, ``access`` and ``hex`` come from
-    fixed patterns. ``tagged`` ones are found by the random field, which learns
-    from the patterns' matches in at most ``training_rows`` texts, up to half of them with a match however rare those are; they are whole words and
+    fixed patterns. ``tagged`` ones are found by the random field, which learns from invented secrets and
+    from the patterns' matches in at most ``training_rows`` texts, up to half of them with a match however rare those are; they are whole words without quotes or brackets around them, and
     may reach beyond a pattern's match, but never lie within one.
     With ``mask``, the text has every secret replaced by that string, overlapping ones by a single one. A null text has an empty
     list and stays null. Rows are scanned by themselves; an existing column ``secrets`` is replaced.
@@ -203,8 +247,8 @@ def scan_secrets(docs: DataFrame, training_rows: int = 4000, mask: str | None =
                     spans, tagged = pattern_spans(t), tagger.tag(e)
                     if tagged:
                         places = [m.span() for m in WORD.finditer(t)]
-                        extra = [(places[a][0], places[b][1], TAGGED) for a, b in tagged]
-                        spans += [s for s in extra if not any(a <= s[0] and s[1] <= b for a, b, _ in spans)]
+                        extra = [bare_span(t, places[a][0], places[b][1]) for a, b in tagged]
+                        spans += [s for s in extra if s[0] < s[1] and not any(a <= s[0] and s[1] <= b for a, b, _ in spans)]
                         spans.sort(key=lambda s: (s[0], (*KINDS, TAGGED).index(s[2])))
                     found.append([{"kind": k, "start": a, "end": b} for a, b, k in spans])
             yield pd.Series(found, dtype=object)
