@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,14 +91,42 @@ def _bucket(col: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def _bucket_start(bucket: Column, seconds: int) -> Column:
-    return F.timestamp_micros(bucket * F.lit(seconds * 1_000_000))
-
-
 def _satisfied(condition: Column, target: Column, price: Column) -> Column:
     return ((condition == "above") & (price >= target)) | ((condition == "below") & (price <= target))
 
 
+def _buckets_to_search(rules: DataFrame, summary: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Each rule with the buckets that can hold its first satisfying quote.
+
+    Only buckets whose highest or lowest price satisfies the rule count. A rule covers all its
+    buckets completely except its first and last, and a covered one surely fires it, so the
+    first two that count are enough in each day. Rules are repeated per day, never per bucket:
+    a day of buckets would make a small rule table hundreds of times larger than Spark expects
+    when it decides which side of a join to broadcast.
+    """
+    per_day = max(24 * 3600 // bucket_seconds, 1)
+
+    def day(bucket: Column) -> Column:
+        return F.floor(bucket / F.lit(per_day)).cast("long")
+
+    days = summary.groupBy("symbol", day(F.col("bucket")).alias("_day")).agg(
+        F.max("_hi").alias("_day_hi"), F.min("_lo").alias("_day_lo"),
+        F.sort_array(F.collect_list(F.struct("bucket", "_hi", "_lo"))).alias("_buckets"))
+    first = _bucket(F.col("created_at"), bucket_seconds)
+    last = _bucket(F.col("alert_end") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds)
+    spans = rules.filter(F.col("alert_end") > F.col("created_at")).select(
+        "alert_id", "user_id", "symbol", "condition", "target_price", "created_at", "alert_end",
+        first.alias("_first"), last.alias("_last"), F.explode(F.sequence(day(first), day(last))).alias("_day"))
+
+    def reached(hi: Column, lo: Column) -> Column:
+        return F.when(F.col("condition") == "above", hi >= F.col("target_price")).otherwise(lo <= F.col("target_price"))
+
+    fitting = F.filter("_buckets", lambda b: b["bucket"].between(F.col("_first"), F.col("_last")) & reached(b["_hi"], b["_lo"]))
+    return spans.join(days, ["symbol", "_day"]).filter(reached(F.col("_day_hi"), F.col("_day_lo"))).select(
+        "alert_id", "user_id", "symbol", "condition", "target_price", "created_at", "alert_end",
+        F.explode(F.slice(fitting, 1, 2)["bucket"]).alias("bucket"))
+
+
 def first_triggers(
     rules: DataFrame,
     ticks: DataFrame,
@@ -118,11 +146,10 @@ def first_triggers(
 
     No rule is ever paired with the quotes of its symbol. Time is cut
     into buckets; per (symbol, bucket) the highest and lowest valid price are
-    aggregated, and a rule is compared with those summaries for every bucket
-    it spans. A bucket the rule covers completely fires if its summary says
-    so, so only the rule's first and last (partial) buckets and its first
-    fully covered firing bucket, at most three, are searched quote by quote,
-    with a sparse-table descent (O(log n) per rule) rather than a join.
+    aggregated, and a symbol's summaries of one day form one row. A rule meets
+    only the rows of the days it spans and picks buckets there
+    (:func:`_buckets_to_search`), which are searched quote by quote, with a
+    sparse-table descent (O(log n) per rule) rather than a join.
 
     With ``until``, only quotes and rules up to that time are read; triggers
     at or before ``until`` are unchanged by that restriction.
@@ -147,27 +174,7 @@ def first_triggers(
         F.max("price").alias("_hi"), F.min("price").alias("_lo")
     )
 
-    rule_spans = live.select(
-        "alert_id", "user_id", "symbol", "condition", "target_price", "created_at", "alert_end",
-        F.explode(F.sequence(
-            _bucket(F.col("created_at"), bucket_seconds),
-            _bucket(F.col("alert_end") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds),
-        )).alias("bucket"),
-    ).filter(F.col("alert_end") > F.col("created_at"))
-
-    candidates = rule_spans.join(summary, ["symbol", "bucket"]).filter(
-        ((F.col("condition") == "above") & (F.col("_hi") >= F.col("target_price")))
-        | ((F.col("condition") == "below") & (F.col("_lo") <= F.col("target_price")))
-    )
-    start = _bucket_start(F.col("bucket"), bucket_seconds)
-    end = _bucket_start(F.col("bucket") + 1, bucket_seconds)
-    full = (start >= F.col("created_at")) & (end <= F.col("alert_end"))
-    per_rule = Window.partitionBy("alert_id")
-    first_full = F.min(F.when(full, F.col("bucket"))).over(per_rule)
-    chosen = candidates.withColumn("_first_full", first_full).filter(
-        F.col("_first_full").isNull() | (F.col("bucket") <= F.col("_first_full"))
-    ).select("alert_id", "user_id", "symbol", "condition", "target_price", "created_at", "alert_end", "bucket")
-
+    chosen = _buckets_to_search(live, summary, bucket_seconds)
     quote_cols = list(dict.fromkeys([*order, *quote_ref]))
     hits = _first_hits(chosen, spans.select("symbol", "bucket", *quote_cols, "price", "quote_end"), order,
                        quote_cols)

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotewise.operators import alerts
 from tests.helpers import T0, at, ticks
@@ -151,3 +152,18 @@ def test_large_ids_and_many_rules_of_one_symbol(spark, monkeypatch):
     rules = alerts.register_alerts(requests(spark, [(big + i, f"u{i}", "S", 10.0, "above", 0) for i in range(20)]))
     out = fired(alerts.first_triggers(rules, quotes(spark, [(big + 2, "S", 5, 11.0), (big + 4, "S", 6, 12.0)])))
     assert out == {big + i: (big + 2, at(5)) for i in range(20)}
+
+
+def test_many_rules_do_not_fill_the_driver(spark):
+    """Rules of 24 hours, few enough to be broadcast, must not be broadcast once for every few minutes of their life."""
+    n, symbols = 30_000, 1_500
+    rules = alerts.register_alerts(spark.range(n).select(
+        F.col("id").alias("alert_id"), F.concat(F.lit("user"), "id").alias("user_id"), F.lit("S0").alias("symbol"),
+        F.lit(100.0).alias("target_price"), F.lit("above").alias("condition"), F.lit(at(0)).alias("created_at")))
+    # Every symbol has a quote each five minutes; its price is the quote's number.
+    number = F.floor(F.col("id") / symbols)
+    ticks = spark.range(symbols * 200).select(
+        "id", F.concat(F.lit("S"), F.col("id") % symbols).alias("symbol"), number.cast("double").alias("price"),
+        F.timestamp_micros(F.unix_micros(F.lit(at(0))) + number * 300_000_000).alias("ts"))
+    got = alerts.first_triggers(rules, ticks).groupBy("id", "triggered_at").count().collect()
+    assert [tuple(r) for r in got] == [(100 * symbols, at(100 * 300), n)]
