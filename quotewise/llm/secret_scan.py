@@ -34,6 +34,8 @@ LOGIN_LINK = re.compile(r"://[^/@:]+:[^/@]+@")
 SMALL_RUN = re.compile(r"[a-z]{5}")
 # Runs of plain words with invented examples in them that are added to those of the sampled texts.
 INVENTED_RUNS = 2000
+# Runs around the patterns' matches are repeated up to this number, so that a few are not lost among the invented ones.
+LEAST_MATCHED_RUNS = INVENTED_RUNS // 10
 KEPT_WORDS = 500_000
 
 
@@ -178,7 +180,7 @@ def train_tagger(texts: list[str], window: int = 12, seed: int = 42) -> SecretTa
     The texts give runs of words around the patterns' matches, and
     surroundings for invented secrets and look-alikes; further ones stand among plain made-up words.
     """
-    rng, shapes, files, tags = Random(seed), [], [], []
+    rng, shapes, files, tags, matched = Random(seed), [], [], [], []
 
     def add(run: list[str], labels: list[int], file: list[float]) -> None:
         shapes.append([shape(w) for w in run])
@@ -197,6 +199,7 @@ def train_tagger(texts: list[str], window: int = 12, seed: int = 42) -> SecretTa
         file = file_features(text, len(words))
         chosen = {max(0, min(i - window // 2, len(words) - window)) for i, x in enumerate(label) if x == BEGIN}
         for first in sorted(chosen):
+            matched.append(len(tags))
             add([w for _, _, w in words[first:first + window]], label[first:first + window], file)
         first = rng.randint(0, len(words) - window)
         if not any(label[first:first + window]):
@@ -204,6 +207,9 @@ def train_tagger(texts: list[str], window: int = 12, seed: int = 42) -> SecretTa
     for _ in range(INVENTED_RUNS):
         run, labels = invented_run(rng, [plain_word(rng) for _ in range(window)], window)
         add(run, labels, [float(rng.random() < 0.3), float(rng.random() < 0.1)])
+    for i in matched * (LEAST_MATCHED_RUNS // max(1, len(matched)) - 1):
+        for rows in (shapes, files, tags):
+            rows.append(rows[i])
     tagger = SecretTagger()
     tagger.fit(np.array(shapes, float), np.array(files), np.array(tags))
     return tagger
