@@ -1,24 +1,21 @@
 """Phrase collocations: word sequences that occur together more often than their parts suggest.
 
-Frequent phrases are found as Toivonen does. A sample of the documents, read
-with a lowered threshold, proposes phrases. One pass over all documents then
-counts the proposed phrases and their negative border exactly: every phrase that
-was not proposed although both phrases one word shorter were. Where a phrase of the
-border turns out frequent, longer ones may have been missed. Each of those contains
-such a phrase, so one more pass, over the phrases around them, closes the search.
+Frequent phrases are found as Toivonen does, with hashes first. A sample of the
+documents, read with a lowered threshold, proposes phrases. One pass over all documents
+then counts the hashes of the proposed phrases and of their negative border: every phrase that
+was not proposed although both phrases one word shorter were. Most of the border is
+rare, and a hash takes far less room in a shuffle than the words. A last pass counts, word
+for word, the phrases whose hash is frequent, and longer ones around phrases that the sample missed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +26,7 @@ from quotewise.session import cut_lineage
 #: Lower-cases A-Z and maps every character that ends a piece to a full stop, and tabs to spaces.
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 SLICE_CHARS = 500_000
+HASHED = "hash long, count int"
 COUNTED = "lang string, phrase string, count long"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,44 +94,49 @@ class Tokens:
 
 
 def proposed_and_border(tokens: Tokens, proposed: PhraseFilter, lengths: range) -> Iterator[pa.RecordBatch]:
-    """Count the phrases whose parts, one word shorter, are both proposed. The empty phrase counts all words."""
-    ids, words = tokens.ids, len(tokens.words)
-    if 1 in lengths:
-        count, kept = np.bincount(ids, minlength=words), np.flatnonzero(tokens.is_word)
-        yield tokens.rows(["", *(tokens.words[i].decode() for i in kept)], np.concatenate([[count[kept].sum()], count[kept]]))
-    # For the phrase of the present length that starts at each token: its number, its hash, and whether it is proposed.
-    phrase, hashes, known = ids, tokens.hashes[ids], (proposed.has(tokens.hashes) & tokens.is_word)[ids]
+    """Count the hashes of phrases whose parts, one word shorter, are both proposed."""
+    words = tokens.hashes[tokens.ids]
+    hashes, known = words, (proposed.has(tokens.hashes) & tokens.is_word)[tokens.ids]
+    found = [words[tokens.is_word[tokens.ids]]] if 1 in lengths else []
     for n in range(2, lengths.stop):
-        counted = np.flatnonzero(known[:-1] & known[1:])
-        _, first, inverse, count = np.unique(phrase[counted] * words + ids[counted + n - 1], return_index=True, return_inverse=True, return_counts=True)
-        starts = counted[first]
-        found = longer_hash(hashes[starts], tokens.hashes[ids[starts + n - 1]])
+        hashes, counted = longer_hash(hashes[:-1], words[n - 1:]), known[:-1] & known[1:]
         if n in lengths:
-            yield tokens.rows(tokens.phrases(starts, n), count)
-        size = max(len(known) - 1, 0)
-        phrase, hashes, known = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, bool)
-        phrase[counted], hashes[counted], known[counted] = inverse, found[inverse], proposed.has(found)[inverse]
+            found.append(hashes[counted])
+        if n + 1 < lengths.stop:
+            known = counted
+            known[counted] = proposed.has(hashes[counted])
+    for of_length in found:
+        distinct, count = np.unique(of_length, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"hash": distinct.view(np.int64), "count": count.astype(np.int32)})
 
 
-def around_missed(tokens: Tokens, proposed: PhraseFilter, missed: PhraseFilter, frequent: PhraseFilter, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases that contain a missed one, but for those that :func:`proposed_and_border` counts.
+def worth_counting(tokens: Tokens, proposed: PhraseFilter, frequent: PhraseFilter, max_words: int) -> Iterator[pa.RecordBatch]:
+    """Count the phrases that may be frequent, and all words as the empty phrase.
 
-    That function's counts are exact, so a phrase around one that turned out rare cannot be frequent and is left out.
+    Both parts of such a phrase, one word shorter, may be frequent. Where :func:`proposed_and_border`
+    has counted the phrase, its hash is frequent too.
     """
-    ids = tokens.ids
-    hashes, inside = tokens.hashes[ids], tokens.is_word[ids]
-    known, near, possible = (f.has(hashes) & inside for f in (proposed, missed, frequent))
+    ids, words = tokens.ids, len(tokens.words)
+    count = np.bincount(ids, minlength=words)
+    likely = frequent.has(tokens.hashes) & tokens.is_word
+    kept = np.flatnonzero(likely)
+    yield tokens.rows(["", *(tokens.words[i].decode() for i in kept)], np.concatenate([[count[tokens.is_word].sum()], count[kept]]))
+    # For the phrase of the present length that starts at each token: its number, its hash, whether it is proposed and whether it may be frequent.
+    phrase, hashes, known, possible = ids, tokens.hashes[ids], (proposed.has(tokens.hashes) & tokens.is_word)[ids], likely[ids]
     for n in range(2, max_words + 1):
         hashes = longer_hash(hashes[:-1], tokens.hashes[ids[n - 1:]])
-        counted, near = known[:-1] & known[1:], near[:-1] | near[1:]
-        possible = possible[:-1] & possible[1:] & (~counted | frequent.has(hashes))
-        found = Counter(tokens.phrases(np.flatnonzero(near & possible & ~counted), n))
-        yield tokens.rows(list(found), np.fromiter(found.values(), np.int64, len(found)))
-        known, near = counted & proposed.has(hashes), near | missed.has(hashes)
-
-
-def count_phrases(docs: DataFrame, filters: list[PhraseFilter], min_count: int, counts: Callable[..., Iterator[pa.RecordBatch]], last: range | int) -> DataFrame:
-    """Sum what ``counts`` yields for all documents; phrases that occur ``min_count`` times stay, and the empty ones."""
+        counted, possible = known[:-1] & known[1:], possible[:-1] & possible[1:]
+        possible[possible] = ~counted[possible] | frequent.has(hashes[possible])
+        at = np.flatnonzero(possible)
+        _, first, inverse, count = np.unique(phrase[at] * words + ids[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
+        yield tokens.rows(tokens.phrases(at[first], n), count)
+        # What is not possible has no longer phrase to count, so its number and whether it is proposed no longer matter.
+        phrase, known = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        phrase[at], known[at] = inverse, (counted[at] & proposed.has(hashes[at]))
+
+
+def count_phrases(docs: DataFrame, filters: list[PhraseFilter], counts: Callable[..., Iterator[pa.RecordBatch]], last: range | int, schema: str) -> DataFrame:
+    """Sum what ``counts`` yields for all documents. The last column of ``schema`` is the count, the others are its key."""
     shared = docs.sparkSession.sparkContext.broadcast([f.words for f in filters])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,25 +149,8 @@ def count_phrases(docs: DataFrame, filters: list[PhraseFilter], min_count: int,
                     if len(tokens.ids):
                         yield from counts(tokens, *tests, last)
 
-    summed = docs.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words")
-    return cut_lineage(summed.where((F.col("count") >= min_count) | (F.col("phrase") == "")).select("lang", n_words, "phrase", "count"))
-
-
-def with_hashes(phrases: DataFrame) -> DataFrame:
-    """Add the hash by which filters know a phrase."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True):
-                first, *rest = (np.array([word_hash(lang, w)], np.uint64) for w in phrase.encode().split(b" "))
-                for word in rest:
-                    first = longer_hash(first, word)
-                found.append(first.view(np.int64)[0])
-            yield batch.append_column("hash", pa.array(found, pa.int64()))
-
-    return phrases.mapInArrow(hashed, "lang string, n_words int, phrase string, count long, hash long")
+    found = docs.mapInArrow(count, schema)
+    return found.groupBy(*found.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5, sample_parts: int = 8) -> DataFrame:
@@ -182,26 +168,14 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     lowered = max(2, 3 * min_count // (4 * sample_parts))
     proposals, proposed = [], PhraseFilter(np.zeros(1024, np.uint64))
     for n in range(1, max_words):
-        proposals.append(with_hashes(count_phrases(sample, [proposed], lowered, proposed_and_border, range(n, n + 1)).where("n_words > 0")))
+        counted = count_phrases(sample, [proposed], proposed_and_border, range(n, n + 1), HASHED)
+        proposals.append(cut_lineage(counted.where(F.col("count") >= lowered).select("hash")))
         proposed = PhraseFilter.of(reduce_union(proposals))
-    found = count_phrases(docs, [proposed], min_count, proposed_and_border, range(1, max_words + 1))
-    shorter = cut_lineage(with_hashes(found.where((F.col("n_words") > 0) & (F.col("n_words") < max_words))))
-    missed = cut_lineage(shorter.where(~proposed_column(proposed)("hash")))
-    if missed.isEmpty():
-        return found
-    filters = [proposed, PhraseFilter.of(missed), PhraseFilter.of(shorter)]
-    return found.unionByName(count_phrases(docs, filters, min_count, around_missed, max_words).where("n_words > 0"))
-
-
-def proposed_column(proposed: PhraseFilter) -> Callable:
-    """A column function that tests hashes with a filter."""
-    shared = SparkContext.getOrCreate().broadcast(proposed.words)
-
-    @F.pandas_udf("boolean")
-    def test(hashes: pd.Series) -> pd.Series:
-        return pd.Series(PhraseFilter(shared.value).has(hashes.to_numpy().view(np.uint64)))
-
-    return test
+    hashed = count_phrases(docs, [proposed], proposed_and_border, range(1, max_words + 1), HASHED)
+    frequent = PhraseFilter.of(cut_lineage(hashed.where(F.col("count") >= min_count).select("hash")))
+    found = count_phrases(docs, [proposed, frequent], worth_counting, max_words, COUNTED)
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words")
+    return cut_lineage(found.where((F.col("count") >= min_count) | (F.col("phrase") == "")).select("lang", n_words, "phrase", "count"))
 
 
 def reduce_union(frames: list[DataFrame]) -> DataFrame:

@@ -8,9 +8,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from quotewise.llm.collocations import frequent_phrases, top_collocations
+from quotewise.llm.collocations import PhraseFilter, Tokens, frequent_phrases, proposed_and_border, top_collocations
 from quotewise.llm.conversation_trie import prefix_tree
 from quotewise.llm.line_runs import LOWEST_ID, drop_shared_lines
 
@@ -98,6 +99,13 @@ def test_frequent_phrases_do_not_depend_on_the_sample(spark, prose, sample_parts
     assert sorted((r["lang"], r["phrase"], r["count"]) for r in got) == sorted(want)
 
 
+def test_rare_phrases_are_counted_without_their_words():
+    every = PhraseFilter(np.full(1024, 2**64 - 1, np.uint64))
+    found = list(proposed_and_border(Tokens("en", ["a b a b. a"]), every, range(1, 4)))
+    assert [sorted(f["count"].to_pylist()) for f in found] == [[2, 3], [1, 2], [1, 1]]
+    assert all(f.schema.names == ["hash", "count"] and f.nbytes == 12 * len(f) for f in found)
+
+
 def test_collocations_equal_brute_force(spark, prose):
     got = top_collocations(_documents(spark, prose), first=25, min_count=8)
     assert sorted(tuple(r) for r in got.collect()) == _collocations(prose, 25, 8, 5)
