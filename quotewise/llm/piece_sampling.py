@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewise.llm.pieces import SPACE, Pieces, load_pieces
-from quotewise.llm.words import WordIds, text_slices
+from quotewise.llm.words import WordIds
 
 #: A literal piece mark in a text is spelled in bytes, as its piece would decode to a space.
 WORD = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
-KEPT_EDGES = 4_000_000
-SLICE_CHARS = 1_000_000
+KEPT_EDGES = 2_000_000
+SLICE_CHARS = 250_000
+DECODED_ROWS = 250
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,6 +37,8 @@ class PieceWeights:
     fall about as one over the rank, so that is a piece's weight.
     """
 
+    LEADING_BITS = 18
+
     def __init__(self, pieces: Pieces, sharpness: float) -> None:
         ranked = {score: i for i, score in enumerate(sorted(set(pieces.scores), reverse=True))}
         weight = (-sharpness * np.log([ranked[s] + 2.0 for s in pieces.scores])).tolist()
@@ -48,10 +53,23 @@ class PieceWeights:
             found[h] = (text, piece, w)
         self.longest = max(map(len, pieces.texts))
         self.hashes = np.array(sorted(found), np.uint64)
+        # Where the hashes with the same leading bits begin: most of these groups have one hash or none.
+        self.begins = np.searchsorted(self.hashes, np.arange(2**self.LEADING_BITS, dtype=np.uint64) << np.uint64(64 - self.LEADING_BITS))
         self.ids = np.array([found[h][1] for h in self.hashes.tolist()], np.int32)
         self.weights = np.array([found[h][2] for h in self.hashes.tolist()])
         self.byte_weight = min(weight) - 10 * sharpness
 
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash the place of the first one that is not smaller, or the last place."""
+        last = len(self.hashes) - 1
+        at = np.minimum(self.begins[(hashes >> np.uint64(64 - self.LEADING_BITS)).astype(np.int64)], last)
+        low = np.flatnonzero(self.hashes[at] < hashes)
+        while len(low):
+            at[low] += 1
+            low = low[at[low] < last + 1]
+            low = low[self.hashes[at[low]] < hashes[low]]
+        return np.minimum(at, last)
+
 
 class Lattices:
     """For each distinct word, the pieces that can end at each of its characters and their sampling odds.
@@ -74,7 +92,7 @@ class Lattices:
             inside = left[start] > k
             start, h = start[inside], h[inside]
             h = (h + codes[start + k].astype(np.uint64) + np.uint64(1)) * STEP
-            at = np.minimum(np.searchsorted(table.hashes, h), len(table.hashes) - 1)
+            at = table.find(h)
             begun = table.hashes[at] == h
             start, h, at = start[begun], h[begun], at[begun]
             whole = table.ids[at] >= 0
@@ -161,6 +179,14 @@ def spell_unknown(tokens: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.n
     return out, sizes
 
 
+def slices_by_bytes(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs of about ``size`` bytes; a longer text is its own run, and no texts are one empty run."""
+    lengths = pc.binary_length(texts).to_numpy()
+    run = (np.cumsum(lengths) - lengths) // size
+    cuts = np.flatnonzero(run[1:] != run[:-1]) + 1
+    yield from itertools.pairwise([0, *cuts.tolist(), len(texts)])
+
+
 def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0,
                   key: str = "doc_id", text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add ``into``: each whole text as ids of a sampled segmentation into the model's pieces.
@@ -174,16 +200,15 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
     pieces = load_pieces(model_file)
     weights = PieceWeights(pieces, sharpness)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         lattices = Lattices(weights)
-        for row_seeds, batch in batches:
-            texts = batch.tolist()
-            seeds = row_seeds.to_numpy(np.int64).view(np.uint64)
-            for start, end in text_slices(texts, SLICE_CHARS):
+        for row_seeds, texts in batches:
+            seeds = row_seeds.to_numpy().view(np.uint64)
+            for start, end in slices_by_bytes(texts, SLICE_CHARS):
                 if len(lattices.odds) > KEPT_EDGES:
                     lattices = Lattices(weights)
-                words = [WORD.findall(" " + t) if t else [] for t in texts[start:end]]
+                words = [WORD.findall(" " + t) if t else [] for t in texts[start:end].to_pylist()]
                 sizes = np.array([len(w) for w in words], np.int64)
                 found, new = lattices.words.number([w for of_text in words for w in of_text])
                 if new:
@@ -192,8 +217,7 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
                 tokens, counts = lattices.sample(found, mix(np.repeat(seeds[start:end], sizes) + place.astype(np.uint64) * STEP))
                 tokens, spelled = spell_unknown(tokens, pieces.first_byte)
                 ends = np.r_[0, np.cumsum(spelled)][np.r_[0, np.cumsum(counts)]][np.r_[0, np.cumsum(sizes)]]
-                tokens = tokens.astype(np.int32)
-                yield pd.Series([tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], dtype=object)
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.astype(np.int32)))
 
     return docs.withColumn(into, encode(F.xxhash64(F.col(key), F.lit(seed)), F.coalesce(F.col(text), F.lit(""))))
 
@@ -204,9 +228,28 @@ def decode_pieces(tokens: str | Column, model_file: str) -> Column:
     spelled = {i: text.replace(SPACE, " ").encode() for i, text in zip(pieces.ids, pieces.texts, strict=True)}
     spelled |= {pieces.first_byte + i: bytes([i]) for i in range(256)}
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode()
-                          for ids in lists], dtype=object)
+    flat = np.frombuffer(b"".join(spelled.values()), np.uint8)
+    # Ids that stand for no text keep a negative size, which is an error when they are looked up.
+    sizes, starts = np.full(max(spelled) + 1, -2, np.int32), np.zeros(max(spelled) + 1, np.int32)
+    sizes[list(spelled)] = lengths = [len(b) for b in spelled.values()]
+    starts[list(spelled)] = np.cumsum(lengths) - lengths
+
+    def joined(lists: pa.ListArray) -> pa.Array:
+        """The texts of some lists, without the space that each begins with."""
+        ids, counts = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        rows = np.r_[0, np.cumsum(counts)]
+        size, start = sizes[ids], starts[ids]
+        first = rows[:-1][counts > 0]
+        size[first] -= 1
+        start[first] += 1
+        ends = np.r_[0, np.cumsum(size, dtype=np.int64)]
+        text = flat[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        out = pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(text))
+        out.validate(full=True)
+        return pc.if_else(lists.is_valid(), out, None)
+
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([joined(lists[i:i + DECODED_ROWS]) for i in range(0, max(1, len(lists)), DECODED_ROWS)])
 
     return decode(F.col(tokens) if isinstance(tokens, str) else tokens)
