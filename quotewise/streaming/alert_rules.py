Replay alert ticks as plain tuples (alert_stream)

Symptom: The alert stream spent much of its Python time on turning every tick into a dictionary, and wrote a user's rule to the state store at each request.
Evidence: A profile of the state function put a third of its time into these dictionaries and a sixth into the state writes. On the sf0.1 tables the query took 725 Python and 1,188 JVM CPU seconds per input GB.
Fix: Ticks are now tuples, sorted once, and each user's rule is stored once per micro-batch, after its last event. The stored state keeps its layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1156 -> 1401 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4981 -> 3860 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.14 GB, read 3.25 -> 3.25 GB, longest task 206 -> 111 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1330 -> 1070 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,6 +12,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -26,6 +27,9 @@ DAY_MILLIS = 24 * 3600 * 1_000
 #: One tick (``price``), rule request (``alert_id``) or end mark (neither) of a symbol. Times are in microseconds.
 EVENT = {"kind": "string", "at": "long", "clock": "long", "partition": "long", "offset": "long", "price": "double",
          "alert_id": "long", "user_id": "string", "condition": "string", "target_price": "double"}
+#: The fields of a tick, in the order of its tuple, with their types in pandas; and those of a request.
+TICK = {"at": "int64", "price": "float64", "partition": "int64", "offset": "int64"}
+REQUEST = ["at", "alert_id", "user_id", "condition", "target_price"]
 FIRED = {"alert_id": "long", "user_id": "string", "symbol": "string", "condition": "string", "target_price": "double",
          "current_price": "double", "partition": "long", "offset": "long", "triggered_at": "long"}
 FIRED_TYPES = ", ".join(f"{c} {t}" for c, t in FIRED.items())
@@ -44,7 +48,7 @@ class AlertRules(StatefulProcessor):
 
     Events wait until the broker clocks of the symbol's topic partitions have
     passed them by ``hold``, or until the symbol has been silent for ``idle``, and are then
-    replayed in time order.
+    replayed in time order. Ticks far outnumber requests, so they are kept as plain tuples.
     """
 
     def __init__(self, hold_seconds: int, idle_seconds: int):
@@ -58,13 +62,15 @@ class AlertRules(StatefulProcessor):
         self.bands = handle.getMapState("bands", "above boolean, band long", BAND)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(list(rows), ignore_index=True)[list(EVENT)]
+        arrived = pd.concat(list(rows), ignore_index=True)
         book = self.read_book()
         ended = (arrived["kind"] == "end").any()
         ticks = arrived[arrived["kind"] == "tick"]
         for partition, clock in ticks.groupby("partition")["clock"].max().items():
             book["clocks"][int(partition)] = max(int(clock), book["clocks"].get(int(partition), 0))
-        book["events"] += arrived[arrived["kind"] != "end"].astype(object).where(arrived.notna(), None).to_dict("records")
+        requests = arrived.loc[arrived["kind"] == "request", REQUEST]
+        book["ticks"] += ticks[list(TICK)].astype(TICK).itertuples(index=False, name=None)
+        book["requests"] += requests.astype(object).where(requests.notna(), None).to_dict("records")
         before = math.inf if ended else min(book["clocks"].values(), default=-math.inf) - self.hold
         yield from self.advance(key, book, before, timerValues.getCurrentProcessingTimeInMs())
 
@@ -81,17 +87,22 @@ class AlertRules(StatefulProcessor):
     def read_book(self) -> dict:
         held = self.book.get()
         if not held:
-            return {"quote": None, "clocks": {}, "above": set(), "below": set(), "release_timer": None, "expiry_timer": None, "events": []}
+            return {"quote": None, "clocks": {}, "above": set(), "below": set(), "release_timer": None, "expiry_timer": None,
+                    "ticks": [], "requests": []}
         quote, place, partitions, clocks, above, below, release, expiry, *columns = held
+        events = [dict(zip(EVENT, values, strict=True)) for values in zip(*columns, strict=True)]
         return {"quote": (int(place[0]), quote[0], place[1], place[2]) if place else None, "clocks": dict(zip(partitions, clocks, strict=True)),
                 "above": set(above), "below": set(below), "release_timer": release, "expiry_timer": expiry,
-                "events": [dict(zip(EVENT, values, strict=True)) for values in zip(*columns, strict=True)]}
+                "ticks": [tuple(e[c] for c in TICK) for e in events if e["kind"] == "tick"],
+                "requests": [{c: e[c] for c in REQUEST} for e in events if e["kind"] == "request"]}
 
     def write_book(self, book: dict, now: int) -> None:
         """Store the book; its timers run while events wait for release or rules for their expiry."""
         if book["release_timer"] is not None:
             self.handle.deleteTimer(book["release_timer"])
-        book["release_timer"] = now + self.idle if book["events"] else None
+        events = [{"kind": "tick", **dict(zip(TICK, tick, strict=True))} for tick in book["ticks"]]
+        events += [{"kind": "request", **request} for request in book["requests"]]
+        book["release_timer"] = now + self.idle if events else None
         if book["release_timer"] is not None:
             self.handle.registerTimer(book["release_timer"])
         if book["expiry_timer"] is None and (book["above"] or book["below"]):
@@ -99,54 +110,53 @@ class AlertRules(StatefulProcessor):
             self.handle.registerTimer(book["expiry_timer"])
         quote = book["quote"]
         whole = {c for c, t in EVENT.items() if t == "long"}
-        columns = ([None if e[c] is None else int(e[c]) if c in whole else e[c] for e in book["events"]] for c in EVENT)
+        columns = ([None if e.get(c) is None else int(e[c]) if c in whole else e[c] for e in events] for c in EVENT)
         self.book.update(([quote[1]] if quote else [], [quote[0], quote[2], quote[3]] if quote else [], list(book["clocks"]),
                           list(book["clocks"].values()), sorted(book["above"]), sorted(book["below"]), book["release_timer"],
                           book["expiry_timer"], *columns))
 
     def advance(self, key, book: dict, before: float, now: int) -> Iterator[pd.DataFrame]:
-        due = [e for e in book["events"] if e["at"] < before]
-        book["events"] = [e for e in book["events"] if e["at"] >= before]
-        fired = self.replay(book, due) if due else []
+        ticks, requests = [t for t in book["ticks"] if t[0] < before], [e for e in book["requests"] if e["at"] < before]
+        book["ticks"] = [t for t in book["ticks"] if t[0] >= before]
+        book["requests"] = [e for e in book["requests"] if e["at"] >= before]
+        fired = self.replay(book, ticks, requests) if ticks or requests else []
         self.write_book(book, now)
         if fired:
             yield pd.DataFrame(fired).assign(symbol=key[0])[list(FIRED)]
 
-    def replay(self, book: dict, due: list[dict]) -> list[dict]:
+    def replay(self, book: dict, ticks: list[tuple], requests: list[dict]) -> list[dict]:
         """Run events in time order; at one moment, requests take effect first and only the last tick counts."""
-        moments: dict[int, tuple[dict, list]] = defaultdict(lambda: ({}, []))
-        for event in sorted((e for e in due if e["kind"] == "request"), key=lambda e: (e["at"], e["alert_id"])):
-            moments[int(event["at"])][0][event["user_id"]] = event
-        for event in sorted((e for e in due if e["kind"] == "tick"), key=lambda e: (e["at"], e["partition"], e["offset"])):
-            moments[int(event["at"])][1][:] = [event]
-        prices = [e["price"] for e in due if e["kind"] == "tick"]
+        asked: dict[int, dict] = defaultdict(dict)
+        for request in sorted(requests, key=lambda e: (e["at"], e["alert_id"])):
+            asked[int(request["at"])][request["user_id"]] = request
+        last = {tick[0]: tick for tick in sorted(ticks, key=itemgetter(0, 2, 3))}
+        prices = [tick[1] for tick in ticks]
         heaps = {True: self.take_bands(book, True, max(prices, default=None)), False: self.take_bands(book, False, min(prices, default=None))}
-        latest: dict[str, int | None] = {}
+        # Each user's rule and its time, or None; stored once, after the last event.
+        latest: dict[str, tuple[int, int] | None] = {}
+        changed: set[str] = set()
         fired = []
 
         def waits(alert_id: int, user: str, created: int, at: int) -> bool:
             if user not in latest:
-                entry = self.users.getValue((user,)) if self.users.containsKey((user,)) else None
-                latest[user] = entry[0] if entry else None
-            return latest[user] == alert_id and at < created + RULE_LIFE
+                latest[user] = self.users.getValue((user,)) if self.users.containsKey((user,)) else None
+            return latest[user] is not None and latest[user][0] == alert_id and at < created + RULE_LIFE
 
         def fire(above: bool, target: float, alert_id: int, user: str, at: int, quote: tuple) -> None:
             latest[user] = None
-            self.users.removeKey((user,))
+            changed.add(user)
             fired.append({"alert_id": alert_id, "user_id": user, "condition": "above" if above else "below", "target_price": target,
                           "current_price": quote[1], "partition": quote[2], "offset": quote[3], "triggered_at": at})
 
-        for at in sorted(moments):
-            requests, ticks = moments[at]
-            if ticks:
-                tick = (at, ticks[0]["price"], int(ticks[0]["partition"]), int(ticks[0]["offset"]))
-                if book["quote"] is None or at >= book["quote"][0]:
-                    book["quote"] = tick
-            quote = tick if ticks else book["quote"]
-            for user, request in requests.items():
+        for at in sorted(last.keys() | asked.keys()):
+            tick = last.get(at)
+            if tick and (book["quote"] is None or at >= book["quote"][0]):
+                book["quote"] = tick
+            quote = tick or book["quote"]
+            for user, request in asked[at].items() if at in asked else ():
                 alert_id, target, above = int(request["alert_id"]), request["target_price"], request["condition"] == "above"
-                latest[user] = alert_id
-                self.users.updateValue((user,), (alert_id, at))
+                latest[user] = (alert_id, at)
+                changed.add(user)
                 if target is None or request["condition"] not in ("above", "below"):
                     continue
                 satisfied = quote and (quote[1] >= target if above else quote[1] <= target)
@@ -154,7 +164,7 @@ class AlertRules(StatefulProcessor):
                     fire(above, target, alert_id, user, max(at, quote[0]), quote)
                 else:
                     heapq.heappush(heaps[above], (target if above else -target, alert_id, user, at))
-            for above, heap in heaps.items() if ticks else ():
+            for above, heap in heaps.items() if tick else ():
                 reached = quote[1] if above else -quote[1]
                 while heap and heap[0][0] <= reached:
                     target, alert_id, user, created = heapq.heappop(heap)
@@ -162,6 +172,11 @@ class AlertRules(StatefulProcessor):
                         fire(above, target if above else -target, alert_id, user, max(at, created), quote)
         for above, heap in heaps.items():
             self.put_back(book, above, heap)
+        for user in changed:
+            if latest[user]:
+                self.users.updateValue((user,), latest[user])
+            else:
+                self.users.removeKey((user,))
         return fired
 
     def take_bands(self, book: dict, above: bool, price: float | None) -> list[tuple]:
