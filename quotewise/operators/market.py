Parse each message once when updating the snapshot (latest_quote_stream)

Symptom: Keeping the latest-quote snapshot current took several times the CPU that decoding the topic needs.
Evidence: The filter on rejected records was moved below the decoding and parsed each message again for every field it tests. On the sf0.1 tables the query took 2,136 JVM CPU seconds and 143 s of GC per input GB.
Fix: The filter is gone. Rejected records have no time, and the aggregate that picks each symbol's newest tick leaves out rows without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 373 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 105 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7113 -> 1335 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 205 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1278 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 107 -> 27 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -78,14 +78,14 @@ def bar_measures(distinct: Column) -> list[Column]:
 
 
 def newest_per_symbol(ticks: DataFrame, columns: list[str], tie: list[str]) -> DataFrame:
-    """The newest row per symbol by ``(ts, *tie)``.
+    """The newest row per symbol by ``(ts, *tie)``; rows without a time do not count.
 
     Written as ``max_by`` in a group-by, so each task reduces its rows to one
     per symbol before the shuffle; a hot symbol never lands whole in one task.
     """
     payload = F.struct(*[F.col(c) for c in columns if c != "symbol"])
-    order = F.struct(F.col("ts"), *[F.col(c) for c in tie])
-    newest = ticks.groupBy("symbol").agg(F.max_by(payload, order).alias("_q"))
+    order = F.when(F.col("ts").isNotNull(), F.struct(F.col("ts"), *[F.col(c) for c in tie]))
+    newest = ticks.groupBy("symbol").agg(F.max_by(payload, order).alias("_q")).filter(F.col("_q").isNotNull())
     return newest.select("symbol", *[F.col(f"_q.{c}").alias(c) for c in columns if c != "symbol"])
 
 
