Replay only rules that can still be alive (alert_check)

Symptom: One monitor cycle replayed every rule over the whole stored history, and shuffled far more than it reads.
Evidence: Only rules younger than a day can wait or fire, but all requests and ticks were numbered, joined and searched. On the sf0.1 tables the query wrote 22 MB and read 26 MB of shuffle, and took 1,088 JVM CPU seconds per input GB.
Fix: Older requests, and ticks that had expired before the oldest living rule began, are filtered out at the scan. The rule table is stored once per run instead of being computed for each use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 234 s, shuffle 2.25 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.14 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 203 -> 70 MB; at 6 GB of input CPU 2424 -> 440 s, shuffle 14.31 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 0.83 GB, longest task 42 -> 4 s, peak JVM execution memory of a task 671 -> 75 MB; with hot keys, at 1 GB of input CPU 727 -> 216 s, shuffle 2.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.14 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 185 -> 72 MB.

@@ -315,6 +315,17 @@ def _first_hits(chosen: DataFrame, spans: DataFrame, order: Sequence[str], quote
     return ordered.mapInPandas(_match_sorted(quote_cols, out_cols), out)
 
 
+def recent_requests(requests: DataFrame, as_of: dt.datetime | str, ttl: int = RULE_TTL_SECONDS) -> DataFrame:
+    """Requests whose rules can still live at ``as_of``, and later ones, which may replace them."""
+    return requests.filter(F.col("created_at") > seconds_before(as_of, ttl))
+
+
+def recent_ticks(ticks: DataFrame, as_of: dt.datetime | str, ttl: int = RULE_TTL_SECONDS,
+                 quote_ttl: int = QUOTE_TTL_SECONDS) -> DataFrame:
+    """Ticks that can have fired a rule that lives at ``as_of``: those still valid when the oldest such rule began."""
+    return ticks.filter(F.col("ts") > seconds_before(as_of, ttl + quote_ttl))
+
+
 def pending_alerts(rules: DataFrame, triggers: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Rules live at ``as_of`` (created, not replaced or expired) and not yet fired."""
     at = ts_literal(as_of)

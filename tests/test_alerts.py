@@ -122,6 +122,23 @@ def test_replay_matches_brute_force(spark, seed):
     assert want, "the random case should fire some rules"
 
 
+def test_alert_check_needs_only_recent_requests_and_ticks(spark):
+    day = 86400
+    asked = requests(spark, [
+        (1, "u1", "S", 10.0, "above", 0), (2, "u2", "S", 10.0, "above", 1), (3, "u3", "S", 12.0, "above", 1), (4, "u4", "S", 10.0, "above", 50),
+        (5, "u4", "S", 99.0, "above", day + 20), (6, "u5", "S", 10.0, "above", 400)])
+    # The first quote still counts for rules asked for up to 300 s later.
+    ticks = quotes(spark, [(1, "S", -298, 11.0), (2, "S", 350, 9.0), (3, "S", day - 10, 12.5)])
+    snapshot = spark.createDataFrame([("S", 12.5)], "symbol string, price double")
+    found = []
+    for as_of in (at(day), at(day + 300)):
+        for some, seen in ((asked, ticks), (alerts.recent_requests(asked, as_of), alerts.recent_ticks(ticks, as_of))):
+            rules = alerts.register_alerts(some)
+            out = alerts.alert_check(rules, alerts.first_triggers(rules, seen, until=as_of), snapshot, as_of)
+            found.append([sorted(map(tuple, df.collect())) for df in out])
+    assert found[0] == found[1] and found[2] == found[3]
+
+
 def test_alert_check_cycle(spark):
     rules = alerts.register_alerts(requests(spark, [
         (1, "u1", "S", 10.0, "above", 0), (2, "u2", "S", 50.0, "above", 0), (3, "u3", "X", 1.0, "above", 0)]))

@@ -45,6 +45,12 @@ def test_alert_plans_have_no_cartesian_products(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
 
 
+def test_alert_check_reads_only_requests_and_ticks_of_living_rules(spark, sf001):
+    plan = _analyzed_physical(jobs.alert_check(spark, sf001, as_of="2025-02-10 15:00:00"))
+    scans = [line for line in plan.splitlines() if "PushedFilters: [" in line]
+    assert scans and all("GreaterThan(created_at,2025-02-09" in line or "GreaterThan(timestamp,2025-02-" in line for line in scans)
+
+
 def test_indicator_windows_share_one_sort(spark, sf001):
     plan = _analyzed_physical(jobs.enrich_ticks(spark, sf001))
     # Row numbering (one window) plus every indicator frame in one more window pass.
